@@ -14,6 +14,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def is_json_object(text) -> Column:
@@ -42,7 +43,7 @@ def _as_json_record(line):
         return None
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _record_json_udf(lines: pd.Series) -> pd.Series:
     return lines.map(_as_json_record, na_action="ignore")
 
