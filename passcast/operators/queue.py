@@ -34,23 +34,35 @@ def redelivery_report(queue_batches: DataFrame) -> DataFrame:
     return agg.where(F.col("deliveries") >= 2)
 
 
-def message_dead_letters(queue_batches: DataFrame, pass_responses: DataFrame,
-                         weather_responses: DataFrame, max_receives: int = MAX_RECEIVES) -> DataFrame:
-    """Messages that cannot be processed and why: undecodable, too many receives,
-    or no valid provider response."""
-    msgs = decode(deliveries(queue_batches)).groupBy("queue", "message_id").agg(
+def dead_letter_reasons(decoded: DataFrame, answered_ids: DataFrame, max_receives: int = MAX_RECEIVES) -> DataFrame:
+    """Status of each (queue, message_id) of decoded deliveries; ``reason`` is NULL when fine.
+
+    ``answered_ids`` holds the message ids with a valid provider response
+    (optionally per ``queue``).  The first reason that applies wins:
+    undecodable body, more receives than allowed, no valid response.
+    """
+    msgs = decoded.groupBy("queue", "message_id").agg(
         F.max("receive_count").alias("receives"),
         F.bool_and("decodable").alias("decodable"),
     )
-    answered = (
-        valid_responses(pass_responses, "passes").select(F.lit("passes").alias("queue"), "message_id")
-        .unionByName(valid_responses(weather_responses, "weather").select(F.lit("weather").alias("queue"), "message_id"))
-        .distinct().withColumn("answered", F.lit(True))
-    )
-    joined = msgs.join(answered, ["queue", "message_id"], "left")
+    keys = ["queue", "message_id"] if "queue" in answered_ids.columns else ["message_id"]
+    answered = answered_ids.select(*keys).distinct().withColumn("answered", F.lit(True))
+    joined = msgs.join(answered, keys, "left")
     reason = (
         F.when(~F.col("decodable"), F.lit("undecodable"))
         .when(F.coalesce(F.col("receives") > max_receives, F.lit(False)), F.lit("too_many_receives"))
         .when(F.col("answered").isNull(), F.lit("no_valid_response"))
     )
-    return joined.select("queue", "message_id", "receives", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return joined.select("queue", "message_id", "receives", reason.alias("reason"))
+
+
+def message_dead_letters(queue_batches: DataFrame, pass_responses: DataFrame,
+                         weather_responses: DataFrame, max_receives: int = MAX_RECEIVES) -> DataFrame:
+    """Messages that cannot be processed and why: undecodable, too many receives,
+    or no valid provider response."""
+    answered = (
+        valid_responses(pass_responses, "passes").select(F.lit("passes").alias("queue"), "message_id")
+        .unionByName(valid_responses(weather_responses, "weather").select(F.lit("weather").alias("queue"), "message_id"))
+    )
+    status = dead_letter_reasons(decode(deliveries(queue_batches)), answered, max_receives)
+    return status.where(F.col("reason").isNotNull())
