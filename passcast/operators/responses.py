@@ -45,9 +45,12 @@ def with_validity(responses: DataFrame, feed: str) -> DataFrame:
     reason is the first that applies: ``http_status`` (status NULL or not
     200), ``unparseable`` (body NULL or not a JSON object), then
     ``missing_info`` for passes or ``missing_hourly`` for weather.
+
+    The body is parsed once.  ``reason`` is produced by a one-row generator
+    over the parsed column: a filter on it cannot be pushed below the
+    generator, so the optimizer does not copy the parse into the filter.
     """
-    parsed = parse_body(feed)
-    df = responses.withColumn("parsed", parsed)
+    df = responses.withColumn("parsed", parse_body(feed))
     # A corrupt-record value also appears when one field fails to convert, so
     # the stricter object test only runs for those rows (OR short-circuits).
     is_object = F.col("parsed").isNotNull() & (
@@ -64,7 +67,7 @@ def with_validity(responses: DataFrame, feed: str) -> DataFrame:
         .when(F.col("body").isNull() | ~is_object, F.lit("unparseable"))
         .when(content_missing, F.lit(content_reason))
     )
-    return df.withColumn("reason", reason)
+    return df.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
 def valid_responses(responses: DataFrame, feed: str) -> DataFrame:
