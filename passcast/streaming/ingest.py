@@ -32,6 +32,7 @@ from passcast.sinks.loads import load_feed_day
 from passcast.sinks.warehouse import Warehouse
 from passcast.sources.messages import decode, deliveries
 from passcast.streaming.common import latest_versions, read_arrivals, run_to_end, write_batch
+from passcast.streaming.progress import RESPONSE_SCHEMA
 
 QUEUE_BATCH_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -46,6 +47,10 @@ QUEUE_BATCH_SCHEMA = T.StructType([
 ])
 
 
+# The response log: provider answers with run_date as the folder partition.
+LOG_SCHEMA = T.StructType(list(RESPONSE_SCHEMA.fields))
+
+
 def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
                       answers: Callable[[DataFrame], DataFrame], wh: Warehouse, out: str, checkpoint: str,
                       files_per_batch: int | None = 1) -> DataFrame:
@@ -61,7 +66,7 @@ def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
         write_batch(delivered, f"{out}/deliveries", batch_id)
         logged = f"{out}/responses/batch={batch_id}"
         answers(delivered).write.mode("overwrite").partitionBy("run_date").parquet(logged)
-        days = [r[0] for r in spark.read.parquet(logged).select("run_date").distinct().collect()]
+        days = [r[0] for r in spark.read.schema(LOG_SCHEMA).parquet(logged).select("run_date").distinct().collect()]
         log = response_log(spark, out)
         for day in sorted(d for d in days if d is not None):
             load_feed_day(spark, log, feed, day, wh)
@@ -77,8 +82,8 @@ def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
 
 def response_log(spark: SparkSession, out: str) -> DataFrame:
     """Every logged provider answer (copies across batches are identical rows)."""
-    log = spark.read.parquet(f"{out}/responses")
-    return log.withColumn("run_date", F.col("run_date").cast("date")).drop("batch")
+    log = spark.read.schema(T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(f"{out}/responses")
+    return log.drop("batch")
 
 
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
