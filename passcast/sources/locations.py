@@ -19,7 +19,7 @@ def read_locations_csv(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(".csv"):
         raise ValueError(f"location list must be a .csv file: {path}")
     raw = spark.read.csv(path, header=True, escape='"', encoding="UTF-8")
-    renamed = raw.select([F.col(f"`{c}`").alias(c.lstrip("﻿").strip()) for c in raw.columns])
+    renamed = raw.select([F.col(f"`{c}`").alias(c.lstrip("\ufeff").strip()) for c in raw.columns])
     return renamed.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in LOCATION_COLUMNS])
 
 
