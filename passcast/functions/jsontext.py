@@ -10,13 +10,20 @@ junk is quarantined instead of becoming empty rows.
 
 import ast
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Executors may not have this package installed: ship the functions of this
+# module with the task instead of importing them by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def is_json_object(text) -> Column:
     """True when the text parses as a JSON object (NULL text gives false)."""
     text = F.col(text) if isinstance(text, str) else text

@@ -14,10 +14,12 @@ and transform from storage, so a task retry or a second action does not spend
 quota again.
 """
 
+import sys
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +33,10 @@ RETRY_STATUSES = {429, 500, 502, 503, 504}
 
 Transport = Callable[[str, dict], tuple[int | None, str | None]]
 
+# Executors may not have this package installed: ship the functions of this
+# module with the task instead of importing them by name.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def pass_request_path(satellite=PASS_DEFAULTS["satellite"], altitude=PASS_DEFAULTS["altitude"],
                       days=PASS_DEFAULTS["days"], min_visibility=PASS_DEFAULTS["min_visibility"],
