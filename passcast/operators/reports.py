@@ -228,3 +228,15 @@ def json_type_drift(valid: DataFrame, feed: str) -> DataFrame:
     )
     return fields.groupBy(F.lit(feed).alias("feed"), "field", json_type.alias("json_type")).agg(
         F.count(F.lit(1)).alias("occurrences"))
+
+
+def pass_visibility_local_hour(final_rows: DataFrame) -> DataFrame:
+    """Passes per country and local hour (0-23) of visibility, with mean cloud cover
+    and the number seen under less than 25% cloud.  Passes without a visible
+    start form the NULL hour."""
+    hour = F.substring("start_time", 1, 2).cast("int")
+    return final_rows.groupBy("country", hour.alias("local_hour")).agg(
+        F.count(F.lit(1)).alias("passes"),
+        F.count_if(F.col("clouds") < 25).alias("clear_passes"),
+        F.avg("clouds").alias("mean_clouds"),
+    )

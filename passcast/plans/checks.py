@@ -76,3 +76,16 @@ def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date
     weather = feeds.weather_feed_daily(t.read("weather_responses"), d)
     report, _ = quality.run_suite(passes, weather, _final_rows(t, d), e, raise_on_failure=raise_on_failure)
     return report
+
+
+def quality_report_samples(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
+                           limit: int = 100) -> DataFrame:
+    """Up to ``limit`` violations per check of a run date, ordered by key with NULLs first.
+
+    The key columns differ between checks, so each sample row carries its key
+    as JSON text (NULL parts written as null) and the violation count.
+    """
+    t, d = _inputs(spark, tables_dir, run_date)
+    passes = feeds.pass_feed_daily(t.read("pass_responses"), d)
+    weather = feeds.weather_feed_daily(t.read("weather_responses"), d)
+    return quality.sample_rows(passes, weather, _final_rows(t, d), limit)

@@ -150,3 +150,8 @@ SELECT feed, response_id, run_date, fetched_at,
        CAST(CAST(timezone('UTC', fetched_at) AS DATE) - run_date AS INTEGER) AS days_late
 FROM c WHERE CAST(timezone('UTC', fetched_at) AS DATE) > run_date
 """
+
+
+def pass_visibility_local_hour(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """Passes of a run date per country and local clock hour in which they become visible."""
+    return reports.pass_visibility_local_hour(_final(spark, tables_dir, run_date))

@@ -90,3 +90,9 @@ r AS (SELECT *, row_number() OVER (PARTITION BY city, region, country ORDER BY c
         count(*) OVER (PARTITION BY city, region, country) AS passes FROM f)
 SELECT city, region, country, start_date, start_time, clouds, mag, main, passes::BIGINT AS passes FROM r WHERE rn = 1
 """
+
+PASS_VISIBILITY_LOCAL_HOUR_SQL = f"""
+SELECT country, CAST(substr(start_time, 1, 2) AS INTEGER) AS local_hour, count(*)::BIGINT AS passes,
+       count_if(clouds < 25)::BIGINT AS clear_passes, avg(clouds) AS mean_clouds
+FROM ({PASS_WEATHER_TABLE_SQL}) GROUP BY ALL
+"""
