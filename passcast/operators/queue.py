@@ -61,8 +61,9 @@ def message_dead_letters(queue_batches: DataFrame, pass_responses: DataFrame,
     """Messages that cannot be processed and why: undecodable, too many receives,
     or no valid provider response."""
     answered = (
-        valid_responses(pass_responses, "passes").select(F.lit("passes").alias("queue"), "message_id")
-        .unionByName(valid_responses(weather_responses, "weather").select(F.lit("weather").alias("queue"), "message_id"))
+        valid_responses(pass_responses, "passes", shape_only=True).select(F.lit("passes").alias("queue"), "message_id")
+        .unionByName(valid_responses(weather_responses, "weather", shape_only=True)
+                     .select(F.lit("weather").alias("queue"), "message_id"))
     )
     status = dead_letter_reasons(decode(deliveries(queue_batches)), answered, max_receives)
     return status.where(F.col("reason").isNotNull())

@@ -18,7 +18,7 @@ QUANTILE_ACCURACY = 10000
 
 def fetch_health(responses: DataFrame, feed: str) -> DataFrame:
     """Per run date: calls, valid, HTTP errors, unusable bodies, retried and late calls."""
-    checked = with_validity(responses, feed).select(
+    checked = with_validity(responses, feed, shape_only=True).select(
         "response_id", "run_date", "status", "attempt", "fetched_at", "reason")
     calls = checked.dropDuplicates(["response_id"])
     return calls.groupBy("run_date").agg(

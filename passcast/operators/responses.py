@@ -30,27 +30,31 @@ REQUEST_COLUMNS = [
 ]
 
 
-def body_schema(feed: str):
+def body_schema(feed: str, shape_only: bool = False):
+    if shape_only:
+        return S.PASS_BODY_SHAPE if feed == "passes" else S.WEATHER_BODY_SHAPE
     return S.PASS_BODY if feed == "passes" else S.WEATHER_BODY
 
 
-def parse_body(feed: str, body="body") -> Column:
+def parse_body(feed: str, body="body", shape_only: bool = False) -> Column:
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, body_schema(feed), {"columnNameOfCorruptRecord": S.CORRUPT})
+    return F.from_json(body, body_schema(feed, shape_only), {"columnNameOfCorruptRecord": S.CORRUPT})
 
 
-def with_validity(responses: DataFrame, feed: str) -> DataFrame:
+def with_validity(responses: DataFrame, feed: str, shape_only: bool = False) -> DataFrame:
     """Add ``parsed`` (typed body) and ``reason`` (NULL when valid).
 
     reason is the first that applies: ``http_status`` (status NULL or not
     200), ``unparseable`` (body NULL or not a JSON object), then
     ``missing_info`` for passes or ``missing_hourly`` for weather.
 
+    With ``shape_only`` the body is parsed with a minimal schema, enough to
+    decide validity; jobs that need the content parse the full schema.
     The body is parsed once.  ``reason`` is produced by a one-row generator
     over the parsed column: a filter on it cannot be pushed below the
     generator, so the optimizer does not copy the parse into the filter.
     """
-    df = responses.withColumn("parsed", parse_body(feed))
+    df = responses.withColumn("parsed", parse_body(feed, shape_only=shape_only))
     # A corrupt-record value also appears when one field fails to convert, so
     # the stricter object test only runs for those rows (OR short-circuits).
     is_object = F.col("parsed").isNotNull() & (
@@ -70,9 +74,9 @@ def with_validity(responses: DataFrame, feed: str) -> DataFrame:
     return df.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
-def valid_responses(responses: DataFrame, feed: str) -> DataFrame:
+def valid_responses(responses: DataFrame, feed: str, shape_only: bool = False) -> DataFrame:
     """Valid responses with their parsed body; invalid ones are dropped."""
-    return with_validity(responses, feed).where(F.col("reason").isNull())
+    return with_validity(responses, feed, shape_only).where(F.col("reason").isNull())
 
 
 def dead_letters(responses: DataFrame, feed: str, keep_body: bool = False) -> DataFrame:
@@ -80,7 +84,7 @@ def dead_letters(responses: DataFrame, feed: str, keep_body: bool = False) -> Da
     cols = ["response_id", "message_id", "run_date", "city", "region", "status", "reason"]
     if keep_body:
         cols = cols + ["body"]
-    bad = with_validity(responses, feed).where(F.col("reason").isNotNull()).select(*cols)
+    bad = with_validity(responses, feed, shape_only=True).where(F.col("reason").isNotNull()).select(*cols)
     return bad.dropDuplicates(["response_id"]).select(F.lit(feed).alias("feed"), *cols)
 
 

@@ -3,6 +3,7 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passcast.operators import feeds, join, quality
 from passcast.sources.tables import InputTables
@@ -69,12 +70,24 @@ def weather_null_check(spark: SparkSession, tables_dir: str, run_date: dt.date |
 
 def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
                         expected: int | None = None, raise_on_failure: bool = False) -> DataFrame:
-    """All seven checks of a run date with a verdict each; every check runs even after a failure."""
+    """All seven checks of a run date with a verdict each; every check runs even after a failure.
+
+    The pass rows up to the run date and the day's weather rows feed both the
+    feed checks and the final join, so they are computed once and kept for
+    the duration of the suite.
+    """
     t, d = _inputs(spark, tables_dir, run_date)
     e = expected if expected is not None else expected_locations(t)
-    passes = feeds.pass_feed_daily(t.read("pass_responses"), d)
-    weather = feeds.weather_feed_daily(t.read("weather_responses"), d)
-    report, _ = quality.run_suite(passes, weather, _final_rows(t, d), e, raise_on_failure=raise_on_failure)
+    pass_rows = feeds.pass_feed_rows(t.read("pass_responses"), until=d).persist()
+    weather_rows = feeds.weather_feed_rows(t.read("weather_responses"), run_date=d).persist()
+    try:
+        passes = pass_rows.where(F.col("run_date") == F.lit(d)).select(*feeds.PASSES_COLUMNS)
+        weather = weather_rows.select(*feeds.WEATHER_COLUMNS)
+        final = join.pass_weather_table(pass_rows, weather_rows)
+        report, _ = quality.run_suite(passes, weather, final, e, raise_on_failure=raise_on_failure)
+    finally:
+        pass_rows.unpersist()
+        weather_rows.unpersist()
     return report
 
 

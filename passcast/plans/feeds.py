@@ -55,7 +55,8 @@ def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = InputTables(spark, tables_dir)
     out = []
     for feed in responses.FEEDS:
-        valid = responses.valid_responses(t.read(f"{'pass' if feed == 'passes' else 'weather'}_responses"), feed)
+        valid = responses.valid_responses(t.read(f"{'pass' if feed == 'passes' else 'weather'}_responses"), feed,
+                                          shape_only=True)
         out.append(responses.latest_with_superseded(valid, feed))
     return out[0].unionByName(out[1])
 

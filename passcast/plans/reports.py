@@ -117,7 +117,8 @@ def coverage_set_diff(spark: SparkSession, tables_dir: str, run_date: dt.date |
     loaded = []
     for name in ("passes", "weather"):
         log = t.read(LOGS[name]).where(F.col("run_date") == F.lit(d))
-        loaded.append(latest_with_superseded(valid_responses(log, name), name).select("feed", "city", "region"))
+        loaded.append(latest_with_superseded(valid_responses(log, name, shape_only=True), name)
+                      .select("feed", "city", "region"))
     return reports.coverage_set_diff(t.read("city_list"), loaded[0].unionByName(loaded[1]))
 
 

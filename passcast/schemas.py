@@ -72,6 +72,16 @@ WEATHER_BODY = T.StructType([
     T.StructField(CORRUPT, T.StringType()),
 ])
 
+# Minimal body schemas: enough to decide validity without building every field.
+PASS_BODY_SHAPE = T.StructType([
+    T.StructField("info", T.StructType([T.StructField("passescount", T.IntegerType())])),
+    T.StructField(CORRUPT, T.StringType()),
+])
+WEATHER_BODY_SHAPE = T.StructType([
+    T.StructField("hourly", T.ArrayType(T.StructType([T.StructField("dt", T.LongType())]))),
+    T.StructField(CORRUPT, T.StringType()),
+])
+
 PARTITION_COLUMNS = ["year", "month", "day"]
 
 # Compacted pass table: location, info, the 15 pass fields in lower case.

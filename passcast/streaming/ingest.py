@@ -73,7 +73,7 @@ def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
         seen = spark.read.parquet(f"{out}/deliveries")
         mine = delivered.select("message_id").distinct()
         status = dead_letter_reasons(seen.join(mine, "message_id", "left_semi"),
-                                     valid_responses(log, feed).select("message_id").distinct())
+                                     valid_responses(log, feed, shape_only=True).select("message_id").distinct())
         write_batch(status, f"{out}/message_status", batch_id)
 
     run_to_end(batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))

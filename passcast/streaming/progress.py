@@ -33,7 +33,7 @@ KEY = ["feed", "run_date", "country_code", "region", "city"]
 
 
 def valid_keys(responses: DataFrame, feed: str) -> DataFrame:
-    checked = with_validity(responses, feed).where(F.col("reason").isNull())
+    checked = with_validity(responses, feed, shape_only=True).where(F.col("reason").isNull())
     return checked.select(F.lit(feed).alias("feed"), "run_date", "country_code", "region", "city")
 
 
