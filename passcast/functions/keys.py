@@ -25,8 +25,8 @@ def partition_values(run_date) -> list[Column]:
 
 
 def landing_key(feed, run_date, country_code="country_code", region="region", city="city") -> Column:
-    """The landing object name of a response."""
-    feed_c = F.lit(feed) if isinstance(feed, str) and feed in ("passes", "weather") else _col(feed)
+    """The landing object name of a response; ``feed`` is a literal feed name or a Column."""
+    feed_c = feed if isinstance(feed, Column) else F.lit(feed)
     d = _col(run_date)
     return F.concat(
         feed_c, F.lit("/year="), F.date_format(d, "yyyy"),

@@ -54,9 +54,8 @@ def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning valid response per feed, run date and landing key, and how many it replaced."""
     t = InputTables(spark, tables_dir)
     out = []
-    for feed in responses.FEEDS:
-        valid = responses.valid_responses(t.read(f"{'pass' if feed == 'passes' else 'weather'}_responses"), feed,
-                                          shape_only=True)
+    for feed, log in (("passes", "pass_responses"), ("weather", "weather_responses")):
+        valid = responses.valid_responses(t.read(log), feed, shape_only=True)
         out.append(responses.latest_with_superseded(valid, feed))
     return out[0].unionByName(out[1])
 
