@@ -23,13 +23,20 @@ JOIN_KEYS = ["city", "region", "country"]
 FINAL_COLUMNS = [f.name for f in S.FINAL_TABLE.fields]
 
 
-def hour_bucket_pairs(pass_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
-    """Pairs (p, w) on location and UTC start hour; columns prefixed ``p_`` / ``w_``."""
+def hour_bucket_pairs(pass_rows: DataFrame, weather_rows: DataFrame,
+                      pass_days_up_to_weather_day: bool = False) -> DataFrame:
+    """Pairs (p, w) on location and UTC start hour; columns prefixed ``p_`` / ``w_``.
+
+    With ``pass_days_up_to_weather_day`` (several weather days at once) a pass
+    row only pairs with weather days on or after its own ``run_date``.
+    """
     p = pass_rows.where(F.col("startutc").isNotNull())
     p = p.select(*[F.col(c).alias("p_" + c) for c in p.columns], utc_hour("startutc").alias("hour"))
     w = weather_rows.where(F.col("dt").isNotNull())
     w = w.select(*[F.col(c).alias("w_" + c) for c in w.columns], utc_hour("dt").alias("hour"))
     cond = [F.col("p_" + k) == F.col("w_" + k) for k in JOIN_KEYS] + [p["hour"] == w["hour"]]
+    if pass_days_up_to_weather_day:
+        cond.append(F.col("p_run_date") <= F.col("w_run_date"))
     return p.join(w, cond, "inner")
 
 
@@ -52,14 +59,15 @@ def hour_bucket_join(pass_rows: DataFrame, weather_rows: DataFrame) -> DataFrame
     )
 
 
-def pass_weather_table(pass_rows: DataFrame, weather_rows: DataFrame) -> DataFrame:
+def pass_weather_table(pass_rows: DataFrame, weather_rows: DataFrame,
+                       pass_days_up_to_weather_day: bool = False) -> DataFrame:
     """The wide table: each matched pass with local visible times and the forecast.
 
     start_* render ``startvisibility`` (not ``startutc``), max_* ``maxutc`` and
     end_* ``endutc``, on a clock in the forecast's own zone; the partition
     columns are the weather side's.
     """
-    pairs = hour_bucket_pairs(pass_rows, weather_rows)
+    pairs = hour_bucket_pairs(pass_rows, weather_rows, pass_days_up_to_weather_day)
     zone = F.col("w_timezone")
     start = local_datetime_text("p_startvisibility", zone)
     peak = local_datetime_text("p_maxutc", zone)
