@@ -125,8 +125,8 @@ def coverage_set_diff(spark: SparkSession, tables_dir: str, run_date: dt.date |
 def json_type_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JSON value types per element field of the pass and forecast arrays."""
     t = InputTables(spark, tables_dir)
-    return reports.json_type_drift(valid_responses(t.read(LOGS["passes"]), "passes"), "passes").unionByName(
-        reports.json_type_drift(valid_responses(t.read(LOGS["weather"]), "weather"), "weather"))
+    out = [reports.json_type_drift(valid_responses(t.read(LOGS[f]), f, shape_only=True), f) for f in LOGS]
+    return out[0].unionByName(out[1])
 
 
 API_QUOTA_USAGE_SQL = """
