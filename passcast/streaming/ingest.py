@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 
 from passcast.operators.queue import dead_letter_reasons
 from passcast.operators.responses import valid_responses
-from passcast.sinks.loads import load_feed_day
+from passcast.sinks.loads import load_feed_days
 from passcast.sinks.warehouse import Warehouse
 from passcast.sources.messages import decode, deliveries
 from passcast.streaming.common import latest_versions, read_arrivals, run_to_end, write_batch
@@ -68,8 +68,9 @@ def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
         answers(delivered).write.mode("overwrite").partitionBy("run_date").parquet(logged)
         days = [r[0] for r in spark.read.schema(LOG_SCHEMA).parquet(logged).select("run_date").distinct().collect()]
         log = response_log(spark, out)
-        for day in sorted(d for d in days if d is not None):
-            load_feed_day(spark, log, feed, day, wh)
+        touched = sorted(d for d in days if d is not None)
+        if touched:
+            load_feed_days(spark, log, feed, touched, wh)
         seen = spark.read.parquet(f"{out}/deliveries")
         mine = delivered.select("message_id").distinct()
         status = dead_letter_reasons(seen.join(mine, "message_id", "left_semi"),
