@@ -150,7 +150,7 @@ WITH v AS (
 )
 SELECT feed, run_date, country_code, region, city,
   arg_max(response_id, (fetched_at, response_id)) AS response_id,
-  max(fetched_at) AS fetched_at,
+  timezone('UTC', max(fetched_at)) AS fetched_at,
   (count(*) - 1)::BIGINT AS superseded
 FROM v GROUP BY feed, run_date, country_code, region, city
 """

@@ -70,7 +70,8 @@ FROM d GROUP BY ALL
 RUNAWAY_INVOCATIONS_SQL = """
 WITH lines AS (SELECT DISTINCT ON (line_id) * FROM job_logs WHERE request_id IS NOT NULL),
 agg AS (SELECT request_id, count(*)::BIGINT AS lines, count(DISTINCT source)::BIGINT AS sources,
-               min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at FROM lines GROUP BY request_id)
+               timezone('UTC', min(logged_at)) AS first_logged_at, timezone('UTC', max(logged_at)) AS last_logged_at
+        FROM lines GROUP BY request_id)
 SELECT CAST(row_number() OVER (ORDER BY lines DESC, request_id) AS INTEGER) AS rank, *
 FROM agg ORDER BY lines DESC, request_id LIMIT 10
 """

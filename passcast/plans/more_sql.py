@@ -41,7 +41,7 @@ SELECT city, region, country, country_code, latitude, longitude, problem, n_rows
 LOCATION_MESSAGE_DECODE_SQL = """
 WITH d AS (SELECT batch_id, queue, received_at, unnest(records) AS r FROM queue_batches),
 c AS (SELECT *, json_valid(r.body) AND json_type(r.body) = 'OBJECT' AS ok FROM d)
-SELECT batch_id, queue, received_at, r.message_id AS message_id,
+SELECT batch_id, queue, timezone('UTC', received_at) AS received_at, r.message_id AS message_id,
   CASE WHEN regexp_full_match(regexp_replace(r.receive_count, '^\\s+|\\s+$', '', 'g'), '[+-]?[0-9]+')
        THEN TRY_CAST(regexp_replace(r.receive_count, '^\\s+|\\s+$', '', 'g') AS INTEGER) END AS receive_count,
   coalesce(ok, false) AS decodable,
@@ -89,7 +89,8 @@ FROM r
 """
 
 RUN_DAY_FILTER_SQL = """
-SELECT * FROM weather_responses WHERE run_date = (SELECT max(run_date) FROM weather_responses)
+SELECT * REPLACE (timezone('UTC', fetched_at) AS fetched_at) FROM weather_responses
+WHERE run_date = (SELECT max(run_date) FROM weather_responses)
 """
 
 ALARM_STATE_CHANGES_SQL = f"""

@@ -56,7 +56,7 @@ REDELIVERY_REPORT_SQL = """
 WITH d AS (SELECT queue, received_at, unnest(records) AS r FROM queue_batches)
 SELECT queue, r.message_id AS message_id, count(*)::BIGINT AS deliveries,
        max(TRY_CAST(trim(r.receive_count) AS INTEGER)) AS max_receive_count,
-       min(received_at) AS first_received_at, max(received_at) AS last_received_at
+       timezone('UTC', min(received_at)) AS first_received_at, timezone('UTC', max(received_at)) AS last_received_at
 FROM d GROUP BY ALL HAVING count(*) >= 2
 """
 

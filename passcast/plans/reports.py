@@ -137,7 +137,7 @@ WITH c AS (
   SELECT * FROM (SELECT DISTINCT ON (response_id) 'weather' AS feed, date_trunc('day', timezone('UTC', fetched_at)) AS p
   FROM weather_responses)
 )
-SELECT feed, timezone('UTC', p) AS period_start, count(*)::BIGINT AS calls, 1000 AS quota, count(*) > 1000 AS over_quota
+SELECT feed, p AS period_start, count(*)::BIGINT AS calls, 1000 AS quota, count(*) > 1000 AS over_quota
 FROM c GROUP BY feed, p
 """
 
@@ -147,7 +147,7 @@ WITH c AS (
   UNION ALL
   SELECT * FROM (SELECT DISTINCT ON (response_id) 'weather' AS feed, response_id, run_date, fetched_at FROM weather_responses)
 )
-SELECT feed, response_id, run_date, fetched_at,
+SELECT feed, response_id, run_date, timezone('UTC', fetched_at) AS fetched_at,
        CAST(CAST(timezone('UTC', fetched_at) AS DATE) - run_date AS INTEGER) AS days_late
 FROM c WHERE CAST(timezone('UTC', fetched_at) AS DATE) > run_date
 """
