@@ -20,9 +20,10 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
     return path
 
 
-def latest_versions(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """Current rows of an update log: per key, the row of the greatest batch."""
-    log = spark.read.parquet(folder)
+def latest_versions(spark: SparkSession, log, keys: list[str]) -> DataFrame:
+    """Current rows of an update log (a folder or a DataFrame with ``batch``):
+    per key, the row of the greatest batch."""
+    log = spark.read.parquet(log) if isinstance(log, str) else log
     values = [c for c in log.columns if c not in keys and c != "batch"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("v"))
     return latest.select(*keys, "v.*")

@@ -47,6 +47,14 @@ QUEUE_BATCH_SCHEMA = T.StructType([
 ])
 
 
+STATUS_SCHEMA = T.StructType([
+    T.StructField("queue", T.StringType()),
+    T.StructField("message_id", T.StringType()),
+    T.StructField("receives", T.IntegerType()),
+    T.StructField("reason", T.StringType()),
+    T.StructField("batch", T.LongType()),
+])
+
 # The response log: provider answers with run_date as the folder partition.
 LOG_SCHEMA = T.StructType(list(RESPONSE_SCHEMA.fields))
 
@@ -89,5 +97,6 @@ def response_log(spark: SparkSession, out: str) -> DataFrame:
 
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
     """Current dead-lettered messages of the stream with their reason."""
-    cur = latest_versions(spark, f"{out}/message_status", ["queue", "message_id"])
+    status = spark.read.schema(STATUS_SCHEMA).parquet(f"{out}/message_status")
+    cur = latest_versions(spark, status, ["queue", "message_id"])
     return cur.where(F.col("reason").isNotNull()).select("queue", "message_id", "receives", "reason")
