@@ -138,3 +138,36 @@ SELECT g.feed, g.run_date, coalesce(inv.n, 0)::BIGINT AS landed, e.n AS expected
 FROM g CROSS JOIN e LEFT JOIN inv ON inv.feed = g.feed AND inv.year = strftime(g.run_date, '%Y')
   AND inv.month = strftime(g.run_date, '%m') AND inv.day = strftime(g.run_date, '%d')
 """
+
+LOCATIONS_CSV_SCAN_SQL = """
+SELECT coalesce(city, '') AS city, coalesce(region, '') AS region, coalesce(country, '') AS country,
+       coalesce(country_code, '') AS country_code, coalesce(latitude, '') AS latitude,
+       coalesce(longitude, '') AS longitude
+FROM city_list
+"""
+
+TEMPLATED_SQL_QUERY_SQL = f"""
+SELECT run_date, status, count(*)::BIGINT AS rows_logged, count(DISTINCT response_id)::BIGINT AS calls
+FROM pass_responses WHERE run_date = {LATEST_RUN_DATE} GROUP BY run_date, status
+"""
+
+_SAMPLE_SOURCES = [
+    ("passes", "no_duplicates", f"SELECT city, region, startutc, count(*) AS v FROM {_P} GROUP BY ALL HAVING count(*) > 1",
+     ["city", "region", "startutc"]),
+    ("passes", "null_values", f"SELECT city, region, startutc, count(*) AS v FROM {_P} WHERE "
+     + " OR ".join(c + " IS NULL" for c in _PASS_REQUIRED) + " GROUP BY ALL", ["city", "region", "startutc"]),
+    ("weather", "no_duplicates", f"SELECT city, region, dt, count(*) AS v FROM {_W} GROUP BY ALL HAVING count(*) > 1",
+     ["city", "region", "dt"]),
+    ("weather", "null_values", f"SELECT city, region, dt, count(*) AS v FROM {_W} WHERE "
+     + " OR ".join(c + " IS NULL" for c in _WEATHER_REQUIRED) + " GROUP BY ALL", ["city", "region", "dt"]),
+    ("final", "no_duplicates", f"SELECT city, region, start_time, count(*) AS v FROM ({PASS_WEATHER_TABLE_SQL}) "
+     "GROUP BY ALL HAVING count(*) > 1", ["city", "region", "start_time"]),
+]
+
+QUALITY_REPORT_SAMPLES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT * FROM (
+  SELECT '{t}' AS table_name, '{c}' AS check_name,
+    CAST(row_number() OVER (ORDER BY {', '.join(k + ' NULLS FIRST' for k in keys)}) AS INTEGER) AS sample_rank,
+    to_json({{{', '.join(f"'{k}': {k}" for k in keys)}}}) AS key, v::BIGINT AS violations
+  FROM ({src})) WHERE sample_rank <= 100"""
+    for t, c, src, keys in _SAMPLE_SOURCES)
