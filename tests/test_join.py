@@ -55,3 +55,29 @@ def test_null_visibility_keeps_the_row_and_later_visibility_shows_later_time(spa
     assert len(rows) == 2
     assert rows[0]["start_time"] is None and rows[1]["start_time"] == "20:01:40"
     assert PERTH[0] == rows[0]["city"]
+
+
+def test_fall_back_hour_gives_a_final_duplicate(spark):
+    from passcast.operators import quality
+
+    day = dt.date(2023, 4, 1)
+    from builders import GOLDEN_PASS
+    sydney = ("Sydney", "NSW", "Australia", "AUS", "-33.87", "151.21")
+    first = dict(GOLDEN_PASS, startUTC=1680363000, startVisibility=1680363000)
+    second = dict(GOLDEN_PASS, startUTC=1680366600, startVisibility=1680366600)
+    hours = [dict(GOLDEN_HOUR, dt=1680361200), dict(GOLDEN_HOUR, dt=1680364800)]
+    p, w = _tables(spark, [response(1, pass_body([first, second]), run_date=day, place=sydney)],
+                   [response(2, weather_body(hours, tz="Australia/Sydney"), run_date=day, place=sydney)], day)
+    final = join.pass_weather_table(p, w)
+    assert [r["start_time"] for r in final.collect()] == ["02:30:00", "02:30:00"]
+    dups = quality.duplicates(final, quality.FINAL_KEY).collect()
+    assert [(r["start_time"], r["duplicates"]) for r in dups] == [("02:30:00", 2)]
+
+
+def test_placeholders_pass_the_null_check(spark):
+    from passcast.operators import quality
+
+    day = dt.date(2022, 12, 26)
+    rows = feeds.pass_feed_daily(frame(spark, [response(1, pass_body(with_passes_key=False))]), day)
+    assert rows.count() == 1 and rows.first()["startutc"] is None
+    assert quality.null_groups(rows, quality.PASSES_KEY, quality.PASSES_REQUIRED).count() == 0
