@@ -60,3 +60,32 @@ def test_landing_key_is_null_with_a_null_part_and_keeps_text(spark):
     assert keys[1] == "weather/year=2024/month=01/day=05/weather-CC- Hawke’s Bay -2024_01_05-São Paulo-utc.json"
     seg = df.select(key_segment(F.lit(keys[1]), "month")).first()[0]
     assert seg == "01"
+
+
+def _reference_decimal(text):
+    import re
+
+    if text is None:
+        return None
+    t = text.strip(" \t\n\r\f\v")
+    if re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", t):
+        return float(t)
+    return None
+
+
+def test_decimal_parsing_matches_its_rule_on_generated_text(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    texts = []
+
+    @settings(max_examples=300, deadline=None)
+    @given(st.one_of(st.text(alphabet="0123456789+-.eE ,\td", max_size=12),
+                     st.sampled_from(["1e400", "NaN", "-0", "1.", ".5e-3", "Infinity"])))
+    def collect(s):
+        texts.append(s)
+
+    collect()
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+    got = [r[0] for r in df.select(decimal_or_null("s")).collect()]
+    assert got == [_reference_decimal(t) for t in texts]
