@@ -54,7 +54,18 @@ def with_validity(responses: DataFrame, feed: str, shape_only: bool = False) ->
     over the parsed column: a filter on it cannot be pushed below the
     generator, so the optimizer does not copy the parse into the filter.
     """
+    field = "passes" if feed == "passes" else "hourly"
     df = responses.withColumn("parsed", parse_body(feed, shape_only=shape_only))
+    # The typed parse nulls a whole array when one element is not an object;
+    # such arrays are re-read element by element (only when that happened).
+    schema = body_schema(feed, shape_only)
+    if field in schema.fieldNames():
+        raw_length = F.json_array_length(F.get_json_object("body", f"$.{field}"))
+        broken = F.col(f"parsed.{field}").isNull() & F.coalesce(raw_length > 0, F.lit(False))
+        texts = F.from_json("body", f"struct<`{field}`: array<string>>").getField(field)
+        per_element = F.transform(texts, lambda e: F.from_json(e, schema[field].dataType.elementType))
+        df = df.withColumn("parsed", F.col("parsed").withField(
+            field, F.when(broken, per_element).otherwise(F.col(f"parsed.{field}"))))
     # A corrupt-record value also appears when one field fails to convert, so
     # the stricter object test only runs for those rows (OR short-circuits).
     is_object = F.col("parsed").isNotNull() & (

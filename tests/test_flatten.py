@@ -82,3 +82,17 @@ def test_last_valid_write_wins(spark):
     assert len(rows) == 1 and rows[0]["startutc"] == GOLDEN_PASS["startUTC"]
     assert (rows[0]["year"], rows[0]["month"], rows[0]["day"]) == ("2022", "12", "26")
     assert rows[0]["lat"] == -31.9522
+
+
+def test_non_object_elements_keep_their_siblings(spark):
+    from builders import GOLDEN_HOUR
+    # Bodies below are made up for the test: arrays holding a non-object element.
+    odd_passes = '{"info": {"satid": 1}, "passes": [{"startAz": 1.5}, null, "x"]}'
+    odd_hours = '{"lat": 1, "hourly": [' + __import__("json").dumps(GOLDEN_HOUR) + ', 7]}'
+    p = frame(spark, [response(1, odd_passes)])
+    rows = passes_flatten(valid_responses(p, "passes")).collect()
+    assert sorted((r["startaz"] is None, r["startaz"]) for r in rows) == [(False, 1.5), (True, None), (True, None)]
+    w = frame(spark, [response(2, odd_hours)])
+    assert dead_letters(w, "weather").count() == 0
+    hours = weather_flatten(valid_responses(w, "weather")).collect()
+    assert sorted(r["dt"] is None for r in hours) == [False, True]
