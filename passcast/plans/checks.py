@@ -3,7 +3,6 @@
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from passcast.operators import feeds, join, quality
 from passcast.sources.tables import InputTables
@@ -72,21 +71,20 @@ def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date
                         expected: int | None = None, raise_on_failure: bool = False) -> DataFrame:
     """All seven checks of a run date with a verdict each; every check runs even after a failure.
 
-    The pass rows up to the run date and the day's weather rows feed both the
-    feed checks and the final join, so they are computed once and kept for
-    the duration of the suite.
+    The day's weather rows feed both the weather checks and the final join,
+    so they are kept for the duration of the suite (one day of forecasts);
+    pass history is never kept, the day's passes are read with a date filter.
     """
     t, d = _inputs(spark, tables_dir, run_date)
     e = expected if expected is not None else expected_locations(t)
-    pass_rows = feeds.pass_feed_rows(t.read("pass_responses"), until=d).persist()
+    pass_log = t.read("pass_responses")
     weather_rows = feeds.weather_feed_rows(t.read("weather_responses"), run_date=d).persist()
     try:
-        passes = pass_rows.where(F.col("run_date") == F.lit(d)).select(*feeds.PASSES_COLUMNS)
+        passes = feeds.pass_feed_daily(pass_log, d)
         weather = weather_rows.select(*feeds.WEATHER_COLUMNS)
-        final = join.pass_weather_table(pass_rows, weather_rows)
+        final = join.pass_weather_table(feeds.pass_feed_rows(pass_log, until=d), weather_rows)
         report, _ = quality.run_suite(passes, weather, final, e, raise_on_failure=raise_on_failure)
     finally:
-        pass_rows.unpersist()
         weather_rows.unpersist()
     return report
 
