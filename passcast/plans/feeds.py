@@ -12,6 +12,7 @@ from passcast.functions.timefmt import local_date, local_datetime_text, local_ti
 from passcast.operators import feeds, join, responses
 from passcast.operators.flatten import passes_flatten as flatten_passes
 from passcast.operators.flatten import weather_flatten as flatten_weather
+from passcast.session import job_root
 from passcast.sources.tables import InputTables
 
 
@@ -44,10 +45,20 @@ def weather_flatten(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def response_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invalid provider responses of both feeds with the first reason that applies."""
+    """Invalid provider responses of both feeds with the first reason that applies.
+
+    The responses, bodies included, are written to a dead-letter table
+    partitioned by feed; the rows returned are read back from it.
+    """
     t = InputTables(spark, tables_dir)
-    return responses.dead_letters(t.read("pass_responses"), "passes").unionByName(
-        responses.dead_letters(t.read("weather_responses"), "weather"))
+    dead = responses.dead_letters(t.read("pass_responses"), "passes", keep_body=True).unionByName(
+        responses.dead_letters(t.read("weather_responses"), "weather", keep_body=True))
+    folder = job_root(spark, tables_dir, "response_dead_letters") + "/dead_letters"
+    dead.hint("rebalance", "feed").write.mode("overwrite").partitionBy("feed").parquet(folder)
+    stored = spark.read.schema(
+        "response_id bigint, message_id string, run_date date, city string, region string, status int, "
+        "reason string, body string, feed string").parquet(folder)
+    return stored.select("feed", "response_id", "message_id", "run_date", "city", "region", "status", "reason")
 
 
 def latest_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

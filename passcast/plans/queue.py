@@ -1,9 +1,13 @@
 """Queries over received work-message batches and the location list."""
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from passcast.operators import queue
-from passcast.sources import locations, messages
+from passcast.session import job_root
+from passcast.sources import landed, locations, messages
 from passcast.sources.tables import InputTables
 
 
@@ -28,9 +32,24 @@ def message_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return queue.message_dead_letters(t.read("queue_batches"), t.read("pass_responses"), t.read("weather_responses"))
 
 
-def city_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One work message per location line and feed."""
-    return messages.encode_locations(InputTables(spark, tables_dir).read("city_list"))
+def city_fanout(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
+    """One work message per location line and feed.
+
+    The messages of each feed whose run date is not yet complete (landed
+    objects against the list size, as the completeness gate decides) are sent
+    to that feed's queue, a folder per queue; all messages are returned.
+    """
+    t = InputTables(spark, tables_dir)
+    city_list = t.read("city_list")
+    d = run_date if run_date is not None else t.latest_run_date()
+    gate = landed.completeness_gate(landed.inventory(t.read("landed_lines")), spark, d, d, city_list.count())
+    pending = [r["feed"] for r in gate.where(F.col("status") != "complete").collect()]
+    out = messages.encode_locations(city_list)
+    if pending:
+        outbox = job_root(spark, tables_dir, "city_fanout") + f"/queues/run_date={d.isoformat()}"
+        (out.where(F.col("queue").isin(pending)).select("queue", "body").write.mode("overwrite")
+         .partitionBy("queue").json(outbox))
+    return out
 
 
 def city_list_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
