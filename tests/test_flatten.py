@@ -96,3 +96,16 @@ def test_non_object_elements_keep_their_siblings(spark):
     assert dead_letters(w, "weather").count() == 0
     hours = weather_flatten(valid_responses(w, "weather")).collect()
     assert sorted(r["dt"] is None for r in hours) == [False, True]
+
+
+def test_json_types_per_element_field(spark):
+    from passcast.operators.reports import json_type_drift
+
+    # The body below is made up for the test.
+    body = ('{"info": {"satid": 1}, "passes": [{"mag": 0, "startAz": 1.5, "c": "N", "v": null, "o": {"a": 1}, '
+            '"l": [1], "b": true, "e": 1e3}, {"mag": -0.5}]}')
+    df = frame(spark, [response(1, body), response(1, body)])
+    got = {(r["field"], r["json_type"]): r["occurrences"]
+           for r in json_type_drift(valid_responses(df, "passes", shape_only=True), "passes").collect()}
+    assert got == {("mag", "integer"): 1, ("mag", "number"): 1, ("startAz", "number"): 1, ("c", "string"): 1,
+                   ("v", "null"): 1, ("o", "object"): 1, ("l", "array"): 1, ("b", "boolean"): 1, ("e", "number"): 1}
