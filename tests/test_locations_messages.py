@@ -65,3 +65,13 @@ def test_dead_letter_reasons_in_order(spark):
     answered = spark.createDataFrame([("passes", "m4"), ("passes", "m2")], "queue string, message_id string")
     got = {r["message_id"]: r["reason"] for r in queue.dead_letter_reasons(decoded, answered).collect()}
     assert got == {"m1": "undecodable", "m2": "too_many_receives", "m3": "no_valid_response", "m4": None}
+
+
+def test_delivery_lag_skips_non_integer_send_times(spark):
+    recs = [("m1", "{}", "1", "1777910400000"), ("m2", "{}", "1", "1777910399500"), ("m3", "{}", "1", "soon")]
+    df = _batch(spark, recs)
+    rows = queue.queue_delivery_lag(df).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert (r["queue"], r["receive_date"], r["deliveries"]) == ("passes", dt.date(2026, 5, 4), 2)
+    assert abs(r["max_lag_seconds"] - 5.5) < 1e-9 and abs(r["mean_lag_seconds"] - 5.25) < 1e-9
