@@ -96,11 +96,15 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
 
     pairs = [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(k << 40))
              for k, (i, j) in enumerate(combinations(range(len(CUTS) - 1), 2))]
-    met = shared_buckets(distinct.select(F.col("line").alias("node"), F.explode(F.array(*pairs)).alias("bucket")))
-    wanted = saved(met.join(distinct.select(F.col("line").alias("node"), "id", "bits"), "node"))
+    keys = ["bucket", "first", "second"]
+    met = shared_buckets(distinct.select(F.col("line").alias("node"), "bits", F.explode(F.array(*pairs)).alias("bucket")),
+                         void_pair=F.bit_count(F.bit_xor("bits")) > MOST_BITS)
+    meeting = saved(distinct.withColumnRenamed("line", "node").join(met, "node").select("node", "id", "bits", "met"))
+    near = (in_blocks(meeting.drop("id")).drop("met").repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(_near_in_bits, "node bigint").distinct())
+    wanted = saved(meeting.join(near, "node", "left_semi"))
     asked = wanted.groupBy("id").agg(F.collect_list("node").alias("nodes"))
     texts = join_few(slim, saved(asked), "id").mapInArrow(_texts_of_lines, "node bigint, text string")
-    keys = ["bucket", "first", "second"]
     rows = join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
     alike = (in_blocks(rows).drop("met").repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_verifier(similarity), "a bigint, b bigint"))
@@ -162,6 +166,15 @@ def _line_hashes(batches):
                                    pa.array(again)], names=["id", "line", "bits", "at", "again"])
 
 
+def _near_in_bits(batches):
+    def run():
+        for table in sorted_groups(batches, ["bucket", "first", "second"]):
+            bits = table.column("bits").to_numpy().view(np.uint64)
+            near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= MOST_BITS
+            yield from ((n,) for n in table.column("node").to_numpy()[near.sum(axis=1) > 1].tolist())
+    return in_batches(run(), ["node"], [pa.int64()])
+
+
 def _texts_of_lines(batches):
     known = WordHashes()
     for batch in batches:

@@ -25,8 +25,8 @@ SIZE = 16
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 STEMS = (4, 5)
-LEARNT_PER_CLASS = 4_000
-REMEMBERED_WORDS = 200_000
+LEARNT_PER_CLASS = 3_000
+REMEMBERED_WORDS = 100_000
 
 
 def features(word: str) -> list[int]:
