@@ -16,6 +16,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_ROWS = 256
 SALTS = 8
 BROADCAST_ROWS = 200_000
+BROADCAST_BUCKETS = 1_000_000  # rows of two numbers
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -26,9 +27,9 @@ def saved(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def join_few(many: DataFrame, few: DataFrame, on, how: str = "inner") -> DataFrame:
-    """Join with a saved table of slim rows, which is broadcast only if its counted rows are few."""
-    return many.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
+def join_few(many: DataFrame, few: DataFrame, on, how: str = "inner", most: int = BROADCAST_ROWS) -> DataFrame:
+    """Join with a saved table, which is broadcast only if it is counted to have at most ``most`` rows."""
+    return many.join(F.broadcast(few) if few.count() <= most else few, on, how)
 
 
 def shared_buckets(members: DataFrame, node: str = "node", bucket: str = "bucket",
@@ -43,12 +44,11 @@ def shared_buckets(members: DataFrame, node: str = "node", bucket: str = "bucket
     """
     crowded = saved(members.groupBy(bucket)
                .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64(node)).alias("who"),
-                    F.bit_xor(F.xxhash64(F.lit(1), node)).alias("check"),
                     (F.lit(False) if void_pair is None else void_pair).alias("void"))
                .where("size > 2 or size = 2 and not void")
-               .groupBy("size", "who", "check").agg(F.min(bucket).alias(bucket))
+               .groupBy("size", "who").agg(F.min(bucket).alias(bucket))
                     .select(bucket, "size"))
-    return (join_few(members.select(node, bucket), crowded, bucket)
+    return (join_few(members.select(node, bucket), crowded, bucket, most=BROADCAST_BUCKETS)
             .groupBy(node).agg(F.collect_list(F.struct(F.col(bucket).alias("bucket"), "size")).alias("met")))
 
 
@@ -71,6 +71,18 @@ def in_blocks(rows: DataFrame, node: str = "node", block_rows: int = BLOCK_ROWS)
             .drop("here", "blocks", "other"))
 
 
+def met_before(met: list[list[dict]], bucket: int) -> np.ndarray | None:
+    """Which rows of a group also meet in a smaller bucket, as a square matrix; None if none do."""
+    numbers = {}
+    earlier = [[numbers.setdefault(m["bucket"], len(numbers)) for m in own if m["bucket"] < bucket] for own in met]
+    if not numbers:
+        return None
+    held = np.zeros((len(met), len(numbers)), np.float32)
+    for i, at in enumerate(earlier):
+        held[i, at] = 1
+    return held @ held.T > 0
+
+
 def sorted_groups(batches, keys):
     """Yield one Arrow table per run of equal keys over a partition sorted by them."""
     held = []

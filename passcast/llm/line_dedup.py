@@ -7,7 +7,7 @@ verified by edit similarity, and each connected group keeps one occurrence.
 """
 
 import sys
-from itertools import combinations
+from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passcast.llm.groups import components, in_batches, in_blocks, join_few, saved, shared_buckets, sorted_groups
+from passcast.llm.groups import components, in_batches, in_blocks, join_few, met_before, saved, shared_buckets, sorted_groups
 from passcast.llm.words import WordHashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,13 +26,11 @@ ALL_BITS = (1 << 64) - 1
 CUTS = (0, 13, 26, 39, 52, 64)
 
 
-def simhashes(lines: list[np.ndarray]) -> np.ndarray:
-    """64-bit SimHash of each array of word hashes; no array is empty."""
-    out = np.empty((len(lines), 8), np.uint8)
-    for i, words in enumerate(lines):
-        bits = np.unpackbits(words.view(np.uint8).reshape(len(words), 8), axis=1)
-        out[i] = np.packbits(2 * bits.sum(axis=0, dtype=np.int32) > len(words))
-    return out.view(np.int64).ravel()
+def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """64-bit SimHash of each run of word hashes; runs begin at ``starts`` and are not empty."""
+    bits = np.unpackbits(words.view(np.uint8).reshape(len(words), 8), axis=1).astype(np.int32)
+    sizes = np.diff(starts, append=len(words))
+    return np.packbits(2 * np.add.reduceat(bits, starts, axis=0) > sizes[:, None], axis=1).view(np.int64).ravel()
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -88,7 +86,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     kind = slim.schema["id"].dataType.simpleString()
     lines = saved(slim.mapInArrow(_line_hashes, f"id {kind}, line bigint, bits bigint, at int, again boolean"))
     distinct = saved(lines.where("not again").groupBy("line")
-                     .agg(F.min("id").alias("id"), F.max("bits").alias("bits"), F.count(F.lit(1)).alias("n")))
+                     .agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"), F.max("bits").alias("bits"),
+                          F.count(F.lit(1)).alias("n")))
 
     def block(i):
         size = CUTS[i + 1] - CUTS[i]
@@ -99,11 +98,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keys = ["bucket", "first", "second"]
     met = shared_buckets(distinct.select(F.col("line").alias("node"), "bits", F.explode(F.array(*pairs)).alias("bucket")),
                          void_pair=F.bit_count(F.bit_xor("bits")) > MOST_BITS)
-    meeting = saved(distinct.withColumnRenamed("line", "node").join(met, "node").select("node", "id", "bits", "met"))
-    near = (in_blocks(meeting.drop("id")).drop("met").repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(_near_in_bits, "node bigint").distinct())
-    wanted = saved(meeting.join(near, "node", "left_semi"))
-    asked = wanted.groupBy("id").agg(F.collect_list("node").alias("nodes"))
+    meeting = saved(distinct.withColumnRenamed("line", "node").join(met, "node").select("node", "id", "at", "bits", "met"))
+    near = (in_blocks(meeting.select("node", "bits", "met")).repartition(*keys).sortWithinPartitions(*keys)
+            .mapInArrow(_near_in_bits, "node bigint, bucket bigint")
+            .groupBy("node").agg(F.collect_set("bucket").alias("close")))
+    wanted = saved(meeting.join(near, "node")
+                   .withColumn("met", F.filter("met", lambda m: F.array_contains("close", m["bucket"]))).drop("close"))
+    asked = wanted.groupBy("id").agg(F.collect_list(F.struct("node", "at")).alias("lines"))
     texts = join_few(slim, saved(asked), "id").mapInArrow(_texts_of_lines, "node bigint, text string")
     rows = join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
     alike = (in_blocks(rows).drop("met").repartition(*keys).sortWithinPartitions(*keys)
@@ -133,60 +134,74 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .select(*docs.columns, "n_lines", "n_removed"))
 
 
-def _lines(text, known):
-    """Position, hash and word hashes of the lines that hold a word."""
-    for at, line in enumerate((text or "").split("\n")):
-        parts = line.split()
-        words = [h for h in map(known.__getitem__, parts) if h]
-        if words:
-            yield at, np.array(words, np.uint64)
+def _line_hash(words):
+    return xxhash.xxh3_64_intdigest(words) - (1 << 63)
 
 
-def _line_hash(words):
-    return xxhash.xxh3_64_intdigest(words.tobytes()) - (1 << 63)
+def _words_of_lines(lines, known):
+    """Hashes of all words of the lines, and the lines that hold a word with their first word's place."""
+    parts = [line.split() for line in lines]
+    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(parts)), np.uint64, sum(map(len, parts)))
+    ends = np.cumsum([len(p) for p in parts])
+    ends = np.append(0, np.cumsum(hashes != 0))[ends]
+    starts = np.append(0, ends[:-1])
+    full = np.flatnonzero(ends > starts)
+    return hashes[hashes != 0], full, starts[full]
 
 
 def _line_hashes(batches):
     known = WordHashes()
     for batch in batches:
-        owner, words, hashes, at, again = [], [], [], [], []
+        owner, hashes, bits, places, again = [], [], [], [], []
         for i, text in enumerate(batch.column("text")):
+            words, full, starts = _words_of_lines((text.as_py() or "").split("\n"), known)
+            if not len(full):
+                continue
             seen = set()
-            for place, line in _lines(text.as_py(), known):
-                h = _line_hash(line)
-                owner.append(i)
-                words.append(line)
+            for start, end in pairwise([*starts.tolist(), len(words)]):
+                h = _line_hash(words[start:end])
                 hashes.append(h)
-                at.append(place)
                 again.append(h in seen)
                 seen.add(h)
+            owner.append(np.full(len(full), i))
+            places.append(full)
+            bits.append(simhashes(words, starts))
         if owner:
-            yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(hashes, pa.int64()),
-                                   pa.array(simhashes(words)), pa.array(at, pa.int32()),
+            yield pa.record_batch([batch.column("id").take(pa.array(np.concatenate(owner))), pa.array(hashes, pa.int64()),
+                                   pa.array(np.concatenate(bits)), pa.array(np.concatenate(places).astype(np.int32)),
                                    pa.array(again)], names=["id", "line", "bits", "at", "again"])
 
 
 def _near_in_bits(batches):
+    """Nodes within ``MOST_BITS`` of another, in the first bucket in which the two meet."""
     def run():
         for table in sorted_groups(batches, ["bucket", "first", "second"]):
             bits = table.column("bits").to_numpy().view(np.uint64)
             near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= MOST_BITS
-            yield from ((n,) for n in table.column("node").to_numpy()[near.sum(axis=1) > 1].tolist())
-    return in_batches(run(), ["node"], [pa.int64()])
+            np.fill_diagonal(near, False)
+            if not near.any():
+                continue
+            bucket = table.column("bucket")[0].as_py()
+            before = met_before(table.column("met").to_pylist(), bucket)
+            if before is not None:
+                near &= ~before
+            yield from ((n, bucket) for n in table.column("node").to_numpy()[near.any(axis=1)].tolist())
+    return in_batches(run(), ["node", "bucket"], [pa.int64(), pa.int64()])
 
 
 def _texts_of_lines(batches):
+    """The asked lines; a place that holds another line (of a second text under the id) is passed over."""
     known = WordHashes()
-    for batch in batches:
-        nodes, texts = [], []
-        for text, asked in zip(batch.column("text").to_pylist(), batch.column("nodes").to_pylist(), strict=True):
-            asked, lines = set(asked), (text or "").split("\n")
-            for at, words in _lines(text, known):
-                if (h := _line_hash(words)) in asked:
-                    asked.discard(h)
-                    nodes.append(h)
-                    texts.append(" ".join(lines[at].lower().split()))
-        yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(texts, pa.string())], names=["node", "text"])
+
+    def run():
+        for batch in batches:
+            for text, asked in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
+                lines = (text or "").split("\n")
+                for line in asked:
+                    own = lines[line["at"]] if line["at"] < len(lines) else ""
+                    if _line_hash(_words_of_lines([own], known)[0]) == line["node"]:
+                        yield line["node"], " ".join(own.lower().split())
+    return in_batches(run(), ["node", "text"], [pa.int64(), pa.string()])
 
 
 def _verifier(similarity):

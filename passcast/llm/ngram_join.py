@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from passcast.llm.groups import components, in_batches, in_blocks, join_few, saved, shared_buckets, sorted_groups
+from passcast.llm.groups import components, in_batches, in_blocks, join_few, met_before, saved, shared_buckets, sorted_groups
 from passcast.llm.words import SHINGLE_WORDS, WordHashes, mix, shingle_set, word_hashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -167,14 +167,9 @@ def _verifier(threshold, kind):
             here = nodes[:, None] != nodes[None, :]
             if first != second:
                 here &= blocks[:, None] != blocks[None, :]
-            before = {}
-            earlier = [[before.setdefault(m["bucket"], len(before)) for m in rows[k][1] if m["bucket"] < bucket]
-                       for k in names]
-            if before:
-                met = np.zeros((len(names), len(before)), np.float32)
-                for i, at in enumerate(earlier):
-                    met[i, at] = 1
-                here &= met @ met.T == 0
+            before = met_before([rows[k][1] for k in names], bucket)
+            if before is not None:
+                here &= ~before
             some = np.flatnonzero(here.any(axis=1))
             if not len(some):
                 continue
