@@ -15,8 +15,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_ROWS = 256
 SALTS = 8
-BROADCAST_ROWS = 200_000
-BROADCAST_BUCKETS = 1_000_000  # rows of two numbers
+BROADCAST_ROWS = 100_000
+BROADCAST_BUCKETS = 250_000  # rows of two numbers
 
 
 def saved(frame: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ SIZE = 16
 FILTERS = 8
 WIDTHS = (1, 2, 3)
 STEMS = (4, 5)
-LEARNT_PER_CLASS = 3_000
+LEARNT_PER_CLASS = 2_000
 REMEMBERED_WORDS = 100_000
 
 
@@ -105,9 +105,9 @@ class TextCNN:
         return np.concatenate(out)
 
 
-def train(texts: list[str], toxic: np.ndarray, *, epochs: int = 6, batch: int = 32, rate: float = 0.05,
+def train(texts: list[str], toxic: np.ndarray, *, steps: int = 1_200, batch: int = 32, rate: float = 0.05,
           seed: int = 1) -> TextCNN:
-    """Fit the network to labelled texts by Adagrad on the logistic loss."""
+    """Fit the network to labelled texts by Adagrad on the logistic loss, in about ``steps`` batches."""
     model, known, draw = TextCNN.start(seed), WordTable(), np.random.default_rng(seed)
     pad = [0] * (max(WIDTHS) - 1)
     numbered = [np.array([known[w] for w in (t or "").split()] + pad + [0], np.int64) for t in texts]
@@ -116,7 +116,7 @@ def train(texts: list[str], toxic: np.ndarray, *, epochs: int = 6, batch: int =
         rows[number] = features(word)
     squares = [np.full(p.shape, 1e-6, np.float32) for p in (model.embeddings, *model.filters, model.biases, model.output)]
     intercept_square = 1e-6
-    for _ in range(epochs):
+    for _ in range(-(-steps * batch // len(texts))):
         order = draw.permutation(len(texts))
         for start in range(0, len(order), batch):
             chosen = order[start:start + batch]
@@ -140,12 +140,12 @@ def train(texts: list[str], toxic: np.ndarray, *, epochs: int = 6, batch: int =
             score = 1 / (1 + np.exp(-np.clip(active @ model.output + model.intercept, -30, 30)))
             error = ((score - toxic[chosen]) / len(chosen)).astype(np.float32)
             back = error[:, None] * model.output * (pooled > 0)
-            steps = [None, *(np.zeros_like(f) for f in model.filters), back.sum(axis=0), active.T @ error]
+            moves = [None, *(np.zeros_like(f) for f in model.filters), back.sum(axis=0), active.T @ error]
             touched, pulls = [], []
             for k, f in enumerate(model.filters):
                 pull, place = back[:, k * FILTERS:(k + 1) * FILTERS], places[k]
                 for j in range(len(f)):
-                    steps[1 + k][j] = np.einsum("dfs,df->sf", vectors[place + j], pull)
+                    moves[1 + k][j] = np.einsum("dfs,df->sf", vectors[place + j], pull)
                     inside = np.minimum(place + j, len(at) - 1)
                     touched.append(used[inside].reshape(-1, used.shape[1]))
                     pulls.append((pull[:, :, None] * f[j].T[None]).reshape(-1, SIZE))
@@ -156,9 +156,9 @@ def train(texts: list[str], toxic: np.ndarray, *, epochs: int = 6, batch: int =
             squares[0][ids] += gradient ** 2
             model.embeddings[ids] -= rate * gradient / np.sqrt(squares[0][ids])
             model.embeddings[0] = 0
-            for value, square, step in zip((*model.filters, model.biases, model.output), squares[1:], steps[1:], strict=True):
-                square += step ** 2
-                value -= rate * step / np.sqrt(square)
+            for value, square, move in zip((*model.filters, model.biases, model.output), squares[1:], moves[1:], strict=True):
+                square += move ** 2
+                value -= rate * move / np.sqrt(square)
             intercept_square += float(error.sum()) ** 2
             model.intercept -= rate * float(error.sum()) / intercept_square ** 0.5
     return model
