@@ -25,9 +25,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def is_json_object(text) -> Column:
-    """True when the text parses as a JSON object (NULL text gives false)."""
+    """True when the whole text is one JSON object in strict syntax (NULL text gives false).
+
+    Single quotes, text after the object and further objects don't count.
+    """
     text = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(F.json_object_keys(text).isNotNull(), F.lit(False))
+    strict = F.from_json(text, "map<string,string>", {"allowSingleQuotes": "false"}).isNotNull()
+    return F.coalesce(is_one_object(text) & strict, F.lit(False))
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether the text begins like an object and holds nothing besides one value; NULL if it is no JSON."""
+    return F.ltrim(text).startswith("{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
 def _as_json_record(line):
@@ -45,7 +54,7 @@ def _as_json_record(line):
     if not isinstance(value, dict):
         return None
     try:
-        return json.dumps(value, ensure_ascii=False, skipkeys=True, default=lambda _: None)
+        return json.dumps(value, skipkeys=True, default=lambda _: None)
     except (ValueError, RecursionError):
         return None
 
@@ -56,6 +65,10 @@ def _record_json_udf(lines: pd.Series) -> pd.Series:
 
 
 def record_json(line) -> Column:
-    """JSON text of a line that is a JSON object or a printed Python dict; else NULL."""
+    """JSON text of a line that is a JSON object or a printed Python dict; else NULL.
+
+    Only lines that are not JSON are sent to Python.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    return _record_json_udf(line)
+    is_json = is_json_object(line)
+    return F.coalesce(F.when(is_json, line), _record_json_udf(F.when(~is_json, line)))

@@ -4,23 +4,33 @@
   are shifted into a row's own IANA zone with ``convert_timezone`` and are
   rendered by casting to text.  ``date_format`` is avoided on purpose: it
   consults the session zone and moves wall-clock times inside a DST gap.
-* A zone name is checked with ``java.time.ZoneId.of`` through
-  ``try_reflect``; an unknown or NULL zone gives NULL text instead of an error.
+* A zone name must be one of the IANA names, aliases included; any other name,
+  offsets such as '+05:00' included, gives NULL text instead of an error.
 * Calendar dates and window starts of ``TIMESTAMP`` columns are computed from
   ``unix_micros``, which is the same in every session zone.
 """
 
-from pyspark.sql import Column
+from functools import lru_cache
+
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 
+@lru_cache
+def iana_zones() -> tuple[str, ...]:
+    """IANA zone names and aliases that Spark can convert to."""
+    jvm = SparkSession.active()._jvm
+    names = {str(n) for n in jvm.java.time.ZoneId.getAvailableZoneIds() if not str(n).startswith("SystemV/")}
+    return tuple(sorted(names | {"EST", "HST", "MST"}))
+
+
 def zone_is_known(zone) -> Column:
-    """True when the zone name is a valid java.time zone id."""
+    """True when the zone is an IANA name."""
     zone = F.col(zone) if isinstance(zone, str) else zone
-    return F.call_function("try_reflect", F.lit("java.time.ZoneId"), F.lit("of"), zone).isNotNull()
+    return F.coalesce(zone.isin(*iana_zones()), F.lit(False))
 
 
 def local_datetime_text(epoch, zone) -> Column:

@@ -63,7 +63,7 @@ def failure_alarm_windows(job_logs: DataFrame, alarm_rules: DataFrame) -> DataFr
     Empty windows give no row.  Window bounds are computed from epoch
     microseconds, so they do not depend on the session time zone.
     """
-    return windows_of(rule_lines(distinct_lines(job_logs), alarm_rules))
+    return windows_of(distinct_lines(rule_lines(job_logs, alarm_rules)))
 
 
 def alarm_state_changes(windows: DataFrame) -> DataFrame:

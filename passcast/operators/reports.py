@@ -204,21 +204,29 @@ def coverage_set_diff(city_list: DataFrame, loaded: DataFrame, feeds=("passes",
     return flags.select("feed", "city", "region", side.alias("side")).where(F.col("side").isNotNull())
 
 
+# VARIANT drops trailing zeros, so only whole decimals beyond 64 bits are known to be written without a fraction.
+LONG_INTEGER = r"^DECIMAL\((19|[23]\d),0\)$"
+
+
 def json_type_drift(valid: DataFrame, feed: str) -> DataFrame:
     """Observed JSON value types per element field of ``passes`` or ``hourly``.
 
     Bodies are parsed into VARIANT values inside the JVM; ``schema_of_variant``
-    tells integers (no fraction or exponent) from other numbers.
+    tells integers (no fraction or exponent) from other numbers.  A body that
+    is no VARIANT, for a repeated key or its size, is read element by element.
     """
     array_field = "passes" if feed == "passes" else "hourly"
     bodies = valid.select("response_id", "body").dropDuplicates(["response_id"])
     v = F.try_parse_json("body")
-    elements = bodies.select(F.explode(F.try_variant_get(v, f"$.{array_field}", "array<variant>")).alias("e"))
+    one_by_one = F.transform(F.from_json("body", f"struct<`{array_field}`: array<string>>").getField(array_field),
+                             lambda e: F.try_parse_json(e))
+    elements = bodies.select(F.explode(F.when(v.isNotNull(), F.try_variant_get(
+        v, f"$.{array_field}", "array<variant>")).otherwise(one_by_one)).alias("e"))
     fields = elements.select(F.explode(F.try_variant_get("e", "$", "map<string,variant>")).alias("field", "value"))
     t = F.schema_of_variant("value")
     json_type = (
         F.when(F.col("value").isNull() | (t == "VOID"), F.lit("null"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
+        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | t.rlike(LONG_INTEGER), F.lit("integer"))
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("number"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))

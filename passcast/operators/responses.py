@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passcast import schemas as S
-from passcast.functions.jsontext import is_json_object
+from passcast.functions.jsontext import is_json_object, is_one_object
 
 FEEDS = ("passes", "weather")
 LANDING_KEY = ["country_code", "region", "city"]
@@ -38,7 +38,8 @@ def body_schema(feed: str, shape_only: bool = False):
 
 def parse_body(feed: str, body="body", shape_only: bool = False) -> Column:
     body = F.col(body) if isinstance(body, str) else body
-    return F.from_json(body, body_schema(feed, shape_only), {"columnNameOfCorruptRecord": S.CORRUPT})
+    return F.from_json(body, body_schema(feed, shape_only), {
+        "columnNameOfCorruptRecord": S.CORRUPT, "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def with_validity(responses: DataFrame, feed: str, shape_only: bool = False) -> DataFrame:
@@ -66,9 +67,11 @@ def with_validity(responses: DataFrame, feed: str, shape_only: bool = False) ->
         per_element = F.transform(texts, lambda e: F.from_json(e, schema[field].dataType.elementType))
         df = df.withColumn("parsed", F.col("parsed").withField(
             field, F.when(broken, per_element).otherwise(F.col(f"parsed.{field}"))))
+        if feed == "weather" and not shape_only:
+            df = df.withColumn("parsed", with_first_conditions())
     # A corrupt-record value also appears when one field fails to convert, so
-    # the stricter object test only runs for those rows (OR short-circuits).
-    is_object = F.col("parsed").isNotNull() & (
+    # the full object test only runs for those rows (OR short-circuits).
+    is_object = F.col("parsed").isNotNull() & F.coalesce(is_one_object(F.col("body")), F.lit(False)) & (
         F.col("parsed").getField(S.CORRUPT).isNull() | is_json_object("body")
     )
     if feed == "passes":
@@ -85,9 +88,28 @@ def with_validity(responses: DataFrame, feed: str, shape_only: bool = False) ->
     return df.select("*", F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
+def with_first_conditions() -> Column:
+    """The parsed forecast with the first condition of hours whose condition list could not be typed.
+
+    One element that is no object nulls the whole list; its first element is
+    then read on its own.
+    """
+    hours = F.col("parsed.hourly")
+    texts = F.from_json("body", "struct<hourly: array<string>>").getField("hourly")
+
+    def first(hour, i):
+        text = F.get_json_object(F.get(texts, i), "$.weather[0]")
+        return hour.withField("weather", F.when(hour["weather"].isNull() & text.isNotNull(), F.array(
+            F.from_json(text, S.CONDITION))).otherwise(hour["weather"]))
+
+    untyped = F.coalesce(F.exists(hours, lambda h: h["weather"].isNull()), F.lit(False))
+    return F.col("parsed").withField("hourly", F.when(untyped, F.transform(hours, first)).otherwise(hours))
+
+
 def valid_responses(responses: DataFrame, feed: str, shape_only: bool = False) -> DataFrame:
     """Valid responses with their parsed body; invalid ones are dropped."""
-    return with_validity(responses, feed, shape_only).where(F.col("reason").isNull())
+    answered = responses.where(F.col("status") == 200)
+    return with_validity(answered, feed, shape_only).where(F.col("reason").isNull())
 
 
 def dead_letters(responses: DataFrame, feed: str, keep_body: bool = False) -> DataFrame:

@@ -5,6 +5,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from passcast.operators import feeds, join, quality
+from passcast.operators.responses import valid_responses
+from passcast.session import job_root
 from passcast.sources.tables import InputTables
 
 
@@ -21,11 +23,14 @@ def expected_locations(t: InputTables) -> int:
 
 def location_coverage_check(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None,
                             expected: int | None = None) -> DataFrame:
-    """Distinct (city, region) of the day's passes and weather rows against the list size."""
+    """Distinct (city, region) of the day's passes and weather rows against the list size.
+
+    Every valid response gives its location at least one row, so only the shape of the bodies is read.
+    """
     t, d = _inputs(spark, tables_dir, run_date)
     e = expected if expected is not None else expected_locations(t)
-    p = quality.coverage(feeds.pass_feed_daily(t.read("pass_responses"), d), "passes", e)
-    w = quality.coverage(feeds.weather_feed_daily(t.read("weather_responses"), d), "weather", e)
+    p, w = (quality.coverage(valid_responses(feeds.on_run_dates(t.read(log), d), feed, shape_only=True), feed, e)
+            for log, feed in (("pass_responses", "passes"), ("weather_responses", "weather")))
     return p.unionByName(w)
 
 
@@ -71,6 +76,9 @@ def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date
                         expected: int | None = None, raise_on_failure: bool = False) -> DataFrame:
     """All seven checks of a run date with a verdict each; every check runs even after a failure.
 
+    The first violations of each check are written as JSON next to each other
+    under the job's shared folder, one folder per run date, table and check.
+
     The day's weather rows feed both the weather checks and the final join,
     so they are kept for the duration of the suite (one day of forecasts);
     pass history is never kept, the day's passes are read with a date filter.
@@ -83,7 +91,12 @@ def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date
         passes = feeds.pass_feed_daily(pass_log, d)
         weather = weather_rows.select(*feeds.WEATHER_COLUMNS)
         final = join.pass_weather_table(feeds.pass_feed_rows(pass_log, until=d), weather_rows)
-        report, _ = quality.run_suite(passes, weather, final, e, raise_on_failure=raise_on_failure)
+        report, samples = quality.run_suite(passes, weather, final, e)
+        folder = f"{job_root(spark, tables_dir, 'daily_quality_suite')}/samples/run_date={d}"
+        for (table_name, check_name), sample in samples.items():
+            sample.write.mode("overwrite").json(f"{folder}/{table_name}/{check_name}")
+        if raise_on_failure:
+            quality.require_passed(report)
     finally:
         weather_rows.unpersist()
     return report

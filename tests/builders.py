@@ -1,4 +1,7 @@
-"""Small response logs built by the tests (all values are made up for the tests)."""
+"""Small response logs built by the tests.
+
+Perth's pass and forecast are golden values; all others are made up for the tests.
+"""
 
 import datetime as dt
 import json
