@@ -6,7 +6,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passcast.session import shared_root
@@ -32,22 +32,17 @@ def join_few(many: DataFrame, few: DataFrame, on, how: str = "inner", most: int
     return many.join(F.broadcast(few) if few.count() <= most else few, on, how)
 
 
-def shared_buckets(members: DataFrame, node: str = "node", bucket: str = "bucket",
-                   void_pair: Column | None = None) -> DataFrame:
+def shared_buckets(members: DataFrame, node: str = "node", bucket: str = "bucket") -> DataFrame:
     """One row per node with the buckets in which it meets another node.
 
     ``members`` holds one row per node and bucket.  Buckets with the same
-    members are one, so copies that agree in every band meet once.  A bucket
-    of two is left out if the aggregate ``void_pair`` rules the pair out.  Returns
+    members are one, so copies that agree in every band meet once.  Returns
     ``node`` and ``met``, an array of (bucket, size), no longer than the
     number of buckets per node.
     """
     crowded = saved(members.groupBy(bucket)
-               .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64(node)).alias("who"),
-                    (F.lit(False) if void_pair is None else void_pair).alias("void"))
-               .where("size > 2 or size = 2 and not void")
-               .groupBy("size", "who").agg(F.min(bucket).alias(bucket))
-                    .select(bucket, "size"))
+                    .agg(F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64(node)).alias("who"))
+                    .where("size > 1").groupBy("size", "who").agg(F.min(bucket).alias(bucket)).select(bucket, "size"))
     return (join_few(members.select(node, bucket), crowded, bucket, most=BROADCAST_BUCKETS)
             .groupBy(node).agg(F.collect_list(F.struct(F.col(bucket).alias("bucket"), "size")).alias("met")))
 

@@ -11,26 +11,39 @@ from itertools import chain, combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passcast.llm.groups import components, in_batches, in_blocks, join_few, met_before, saved, shared_buckets, sorted_groups
-from passcast.llm.words import WordHashes
+from passcast.llm.groups import BLOCK_ROWS, components, in_batches, join_few, saved, sorted_groups
+from passcast.llm.words import few_rows, word_hashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MOST_BITS = 3
-ALL_BITS = (1 << 64) - 1
 CUTS = (0, 13, 26, 39, 52, 64)
+PAIRS = list(combinations(range(len(CUTS) - 1), 2))
 
 
 def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """64-bit SimHash of each run of word hashes; runs begin at ``starts`` and are not empty."""
-    bits = np.unpackbits(words.view(np.uint8).reshape(len(words), 8), axis=1).astype(np.int32)
     sizes = np.diff(starts, append=len(words))
-    return np.packbits(2 * np.add.reduceat(bits, starts, axis=0) > sizes[:, None], axis=1).view(np.int64).ravel()
+    # Eight one-byte counters to a machine word; no more than 255 words are added up before they are widened.
+    parts = -(-sizes // 255)
+    first = np.cumsum(parts) - parts
+    begins = np.repeat(starts, parts) + 255 * (np.arange(parts.sum()) - np.repeat(first, parts))
+    counts = []
+    for at in range(0, len(begins), 1024):
+        some = begins[at:at + 1025]
+        own = words[some[0]:some[1024] if len(some) > 1024 else None]
+        lanes = np.unpackbits(own.view(np.uint8).reshape(len(own), 8), axis=1).view(np.uint64)
+        counts.append(np.add.reduceat(lanes, some[:1024] - some[0], axis=0).view(np.uint8))
+    counts = np.concatenate(counts)
+    if len(begins) > len(starts):
+        counts = np.add.reduceat(counts.astype(np.int64), first, axis=0)
+    return np.packbits(counts > sizes[:, None] // 2, axis=1).view(np.int64).ravel()
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -63,6 +76,9 @@ def similar(a: str, b: str, threshold: float) -> bool:
     """Whether at most 1 - threshold of the longer text has to be edited."""
     longest = max(len(a), len(b))
     allowed = (1 - threshold) * longest + 1e-9
+    pairs = list(zip(a.split(" "), b.split(" "), strict=False))
+    if len(pairs) == a.count(" ") + 1 == b.count(" ") + 1 and sum(max(len(x), len(y)) for x, y in pairs if x != y) <= allowed:
+        return True  # exchanging these words whole is cheap enough
     return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
 
 
@@ -89,25 +105,21 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
                      .agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"), F.max("bits").alias("bits"),
                           F.count(F.lit(1)).alias("n")))
 
-    def block(i):
-        size = CUTS[i + 1] - CUTS[i]
-        return F.shiftrightunsigned("bits", CUTS[i]).bitwiseAND(F.lit((1 << size) - 1))
-
-    pairs = [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(k << 40))
-             for k, (i, j) in enumerate(combinations(range(len(CUTS) - 1), 2))]
-    keys = ["bucket", "first", "second"]
-    met = shared_buckets(distinct.select(F.col("line").alias("node"), "bits", F.explode(F.array(*pairs)).alias("bucket")),
-                         void_pair=F.bit_count(F.bit_xor("bits")) > MOST_BITS)
-    meeting = saved(distinct.withColumnRenamed("line", "node").join(met, "node").select("node", "id", "at", "bits", "met"))
-    near = (in_blocks(meeting.select("node", "bits", "met")).repartition(*keys).sortWithinPartitions(*keys)
-            .mapInArrow(_near_in_bits, "node bigint, bucket bigint")
-            .groupBy("node").agg(F.collect_set("bucket").alias("close")))
-    wanted = saved(meeting.join(near, "node")
-                   .withColumn("met", F.filter("met", lambda m: F.array_contains("close", m["bucket"]))).drop("close"))
+    hashes = saved(distinct.groupBy("bits").agg(F.count(F.lit(1)).alias("n")))
+    crowded = saved(hashes.select(F.explode(F.array(*_buckets())).alias("bucket"), "n").groupBy("bucket")
+                    .agg(F.sum("n").alias("n")).where(F.col("n") > BLOCK_ROWS)
+                    .select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    spread = _in_parts(hashes.select("bits", F.explode(F.array(*_buckets())).alias("bucket")), crowded, "bits")
+    near = (spread.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+            .mapInArrow(_near_in_bits, "bits bigint, bucket bigint")
+            .unionByName(hashes.where("n > 1").select("bits", _buckets()[0].alias("bucket")))
+            .groupBy("bits").agg(F.collect_set("bucket").alias("met")))
+    wanted = saved(join_few(distinct.select(F.col("line").alias("node"), "id", "at", "bits"), saved(near), "bits"))
     asked = wanted.groupBy("id").agg(F.collect_list(F.struct("node", "at")).alias("lines"))
     texts = join_few(slim, saved(asked), "id").mapInArrow(_texts_of_lines, "node bigint, text string")
-    rows = join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
-    alike = (in_blocks(rows).drop("met").repartition(*keys).sortWithinPartitions(*keys)
+    rows = (join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
+            .select("node", "bits", "text", F.explode("met").alias("bucket")))
+    alike = (_in_parts(rows, crowded, "node").repartition("bucket", "part").sortWithinPartitions("bucket", "part")
              .mapInArrow(_verifier(similarity), "a bigint, b bigint"))
     classes = components(alike)
 
@@ -134,89 +146,105 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .select(*docs.columns, "n_lines", "n_removed"))
 
 
-def _line_hash(words):
-    return xxhash.xxh3_64_intdigest(words) - (1 << 63)
+def _buckets():
+    """A bucket for each pair of blocks of ``bits``: the number of the pair, then the two blocks."""
+    def block(i):
+        return F.shiftrightunsigned("bits", CUTS[i]).bitwiseAND(F.lit((1 << CUTS[i + 1] - CUTS[i]) - 1))
+    return [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(k << 40)) for k, (i, j) in enumerate(PAIRS)]
 
 
-def _words_of_lines(lines, known):
-    """Hashes of all words of the lines, and the lines that hold a word with their first word's place."""
-    parts = [line.split() for line in lines]
-    hashes = np.fromiter(map(known.__getitem__, chain.from_iterable(parts)), np.uint64, sum(map(len, parts)))
-    ends = np.cumsum([len(p) for p in parts])
-    ends = np.append(0, np.cumsum(hashes != 0))[ends]
-    starts = np.append(0, ends[:-1])
-    full = np.flatnonzero(ends > starts)
-    return hashes[hashes != 0], full, starts[full]
+def _in_parts(rows, crowded, key):
+    """Adds ``part``: a crowded bucket is cut into blocks by ``key``, and each pair of its blocks is a part."""
+    own = F.pmod(F.xxhash64(F.lit(7), key), F.col("blocks"))
+    return (join_few(rows, crowded, "bucket", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
+            .withColumn("part", F.least(own, "other") * F.col("blocks") + F.greatest(own, "other"))
+            .drop("blocks", "other"))
+
+
+def _line_hash(words):
+    return xxhash.xxh3_64_intdigest(words) - (1 << 63)
 
 
 def _line_hashes(batches):
-    known = WordHashes()
-    for batch in batches:
-        owner, hashes, bits, places, again = [], [], [], [], []
-        for i, text in enumerate(batch.column("text")):
-            words, full, starts = _words_of_lines((text.as_py() or "").split("\n"), known)
-            if not len(full):
-                continue
-            seen = set()
-            for start, end in pairwise([*starts.tolist(), len(words)]):
-                h = _line_hash(words[start:end])
-                hashes.append(h)
-                again.append(h in seen)
-                seen.add(h)
-            owner.append(np.full(len(full), i))
-            places.append(full)
-            bits.append(simhashes(words, starts))
-        if owner:
-            yield pa.record_batch([batch.column("id").take(pa.array(np.concatenate(owner))), pa.array(hashes, pa.int64()),
-                                   pa.array(np.concatenate(bits)), pa.array(np.concatenate(places).astype(np.int32)),
-                                   pa.array(again)], names=["id", "line", "bits", "at", "again"])
+    for batch in few_rows(batches):
+        lines = pc.split_pattern(batch.column("text").fill_null(""), "\n")
+        words, places = word_hashes(lines.flatten())
+        full = np.flatnonzero(np.diff(places))
+        if not len(full):
+            continue
+        counts = pc.list_value_length(lines).to_numpy()
+        owner = np.repeat(np.arange(len(counts)), counts)[full]
+        at = full - (np.cumsum(counts) - counts)[owner]
+        hashes = [_line_hash(words[start:end]) for start, end in zip(places[full], places[full + 1], strict=True)]
+        again = np.ones(len(full), bool)
+        again[np.unique(np.array([owner, hashes]), axis=1, return_index=True)[1]] = False
+        yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(hashes, pa.int64()),
+                               pa.array(simhashes(words, places[full])), pa.array(at.astype(np.int32)), pa.array(again)],
+                              names=["id", "line", "bits", "at", "again"])
 
 
 def _near_in_bits(batches):
-    """Nodes within ``MOST_BITS`` of another, in the first bucket in which the two meet."""
-    def run():
-        for table in sorted_groups(batches, ["bucket", "first", "second"]):
-            bits = table.column("bits").to_numpy().view(np.uint64)
-            near = np.bitwise_count(bits[:, None] ^ bits[None, :]) <= MOST_BITS
-            np.fill_diagonal(near, False)
-            if not near.any():
-                continue
-            bucket = table.column("bucket")[0].as_py()
-            before = met_before(table.column("met").to_pylist(), bucket)
-            if before is not None:
-                near &= ~before
-            yield from ((n, bucket) for n in table.column("node").to_numpy()[near.any(axis=1)].tolist())
-    return in_batches(run(), ["node", "bucket"], [pa.int64(), pa.int64()])
+    """SimHashes within ``MOST_BITS`` of another, each in the first bucket in which the two meet."""
+    held = np.empty((3, 0), np.int64)
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = np.concatenate([held, [batch.column(k).to_numpy() for k in ("bits", "bucket", "part")]], axis=1)
+        changes = np.flatnonzero((held[1:, 1:] != held[1:, :-1]).any(axis=0)) + 1
+        end = held.shape[1] if batch is None else changes[-1] if len(changes) else 0
+        bits, bucket = held[:2, :end]
+        group = np.searchsorted(changes, np.arange(end), side="right")
+        held = held[:, end:].copy()
+        found, left, step = [], np.arange(end), 0
+        while len(left):
+            step += 1
+            left = left[left + step < end]
+            left = left[group[left] == group[left + step]]
+            apart = (bits[left] ^ bits[left + step]).view(np.uint64)
+            near = np.bitwise_count(apart) <= MOST_BITS
+            met = left[near][_first_pair(apart[near]) == bucket[left[near]] >> 40]
+            found += [met, met + step]
+        if found and len(at := np.unique(np.concatenate(found))):
+            yield pa.record_batch([pa.array(bits[at]), pa.array(bucket[at])], names=["bits", "bucket"])
+
+
+def _first_pair(apart):
+    """The number of the first pair of blocks without a difference."""
+    first = np.full(len(apart), len(PAIRS))
+    for k, (i, j) in reversed(list(enumerate(PAIRS))):
+        mask = sum((1 << CUTS[b + 1]) - (1 << CUTS[b]) for b in (i, j))
+        first[apart & np.uint64(mask) == 0] = k
+    return first
 
 
 def _texts_of_lines(batches):
     """The asked lines; a place that holds another line (of a second text under the id) is passed over."""
-    known = WordHashes()
-
     def run():
-        for batch in batches:
+        for batch in few_rows(batches):
+            nodes, own = [], []
             for text, asked in zip(batch.column("text").to_pylist(), batch.column("lines").to_pylist(), strict=True):
                 lines = (text or "").split("\n")
-                for line in asked:
-                    own = lines[line["at"]] if line["at"] < len(lines) else ""
-                    if _line_hash(_words_of_lines([own], known)[0]) == line["node"]:
-                        yield line["node"], " ".join(own.lower().split())
+                nodes += [line["node"] for line in asked]
+                own += [lines[line["at"]] if line["at"] < len(lines) else "" for line in asked]
+            words, places = word_hashes(pa.array(own, pa.string()))
+            yield from ((node, " ".join(line.lower().split())) for node, line, (start, end)
+                        in zip(nodes, own, pairwise(places), strict=True) if _line_hash(words[start:end]) == node)
     return in_batches(run(), ["node", "text"], [pa.int64(), pa.string()])
 
 
 def _verifier(similarity):
     def run(batches):
-        for table in sorted_groups(batches, ["bucket", "first", "second"]):
-            rows = sorted(zip(*(table.column(k).to_pylist() for k in ("node", "bits", "text")), strict=True))
-            groups = []
-            for row in rows:
-                own = [row]
-                for group in groups:
-                    near = next((r for r in group if ((r[1] ^ row[1]) & ALL_BITS).bit_count() <= MOST_BITS
-                                 and similar(r[2], row[2], similarity)), None)
-                    if near:
-                        yield near[0], row[0]
-                        own += group
-                        group.clear()
-                groups = [g for g in groups if g] + [own]
+        for table in sorted_groups(batches, ["bucket", "part"]):
+            if table.num_rows < 2:
+                continue
+            table = table.sort_by("node")
+            bits, nodes, texts = table.column("bits").to_numpy(), table.column("node").to_pylist(), table.column("text")
+            apart = (bits[:, None] ^ bits[None, :]).view(np.uint64)
+            later, earlier = np.nonzero(np.tril(np.bitwise_count(apart) <= MOST_BITS, -1))
+            here = _first_pair(apart[later, earlier]) == table.column("bucket")[0].as_py() >> 40
+            texts, group = texts.to_pylist(), np.arange(len(nodes))
+            for i, j in zip(later[here].tolist(), earlier[here].tolist(), strict=True):
+                if group[i] != group[j] and similar(texts[i], texts[j], similarity):
+                    group[group == group[i]] = group[j]
+                    yield nodes[j], nodes[i]
     return lambda batches: in_batches(run(batches), ["a", "b"], [pa.int64(), pa.int64()])

@@ -8,6 +8,7 @@ texts with the same n-grams count as one until the end.
 
 import sys
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
 from passcast.llm.groups import components, in_batches, in_blocks, join_few, met_before, saved, shared_buckets, sorted_groups
-from passcast.llm.words import SHINGLE_WORDS, WordHashes, mix, shingle_set, word_hashes
+from passcast.llm.words import SHINGLE_WORDS, few_rows, mix, shingle_set, word_hashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -101,15 +102,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     F.coalesce("n_copies", F.lit(1).cast("bigint")).alias("n_copies")))
 
 
+def _grams_of_texts(texts, width):
+    words, places = word_hashes(texts)
+    return (shingle_set(words[start:end], width) for start, end in pairwise(places.tolist()))
+
+
 def _sketcher(width, bands, rows):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
         draw = np.random.default_rng(20240607)
         factors = draw.integers(1, 2 ** 32, (bands * rows, 2), dtype=np.uint32) | np.uint32(1)
-        for batch in batches:
+        for batch in few_rows(batches):
             contents, values = [], []
-            for text in batch.column("text"):
-                grams = shingle_set(word_hashes(text.as_py(), known), width)
+            for grams in _grams_of_texts(batch.column("text"), width):
                 contents.append(xxhash.xxh3_128_digest(grams.tobytes()) if len(grams) else None)
                 values.append(band_hashes(grams, bands, rows, factors) if len(grams) else None)
             yield pa.record_batch([batch.column("id"), pa.array(contents, pa.binary()),
@@ -119,9 +123,8 @@ def _sketcher(width, bands, rows):
 
 def _gram_sets(width):
     def run(batches):
-        known = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(word_hashes(t.as_py(), known), width).tobytes() for t in batch.column("text")]
+        for batch in few_rows(batches):
+            sets = [grams.tobytes() for grams in _grams_of_texts(batch.column("text"), width)]
             yield pa.record_batch([batch.column("id"), batch.column("n_copies"), batch.column("met"),
                                    pa.array(sets, pa.binary())], names=["node", "n_copies", "met", "grams"])
     return run

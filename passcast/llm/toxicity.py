@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passcast.llm.groups import saved
+from passcast.llm.words import plain_word
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -31,7 +32,7 @@ REMEMBERED_WORDS = 100_000
 
 def features(word: str) -> list[int]:
     """Embedding rows of a word: itself and its first letters; row 0 means none."""
-    plain = "".join(c for c in word.lower() if c.isalnum())
+    plain = plain_word(word)
     if not plain:
         return [0] * (1 + len(STEMS))
     parts = [plain, *(f"{n}:{plain[:n]}" for n in STEMS)]

@@ -1,40 +1,53 @@
-"""Word and shingle hashes of texts, computed in numpy inside Spark tasks.
+"""Word and shingle hashes of texts, computed in Arrow and numpy inside Spark tasks.
 
 A word is a run of characters between white space, lower-cased, with
 everything but letters and digits removed; runs without a letter or digit are
 no words.
 """
 
+import re
 import sys
 
 import numpy as np
-import xxhash
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SHINGLE_WORDS = 5
-REMEMBERED_WORDS = 400_000
+ROWS_AT_ONCE = 500
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_NOT_IN_WORDS = re.compile(r"[\W_]+")
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, 0 for no word; forgets all when it holds too many."""
+def plain_word(word: str) -> str:
+    """The letters and digits of a word, lower-cased."""
+    word = word.lower()
+    return word if word.isalnum() else _NOT_IN_WORDS.sub("", word)
 
-    def __missing__(self, word):
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
-        plain = "".join(c for c in word.lower() if c.isalnum())
-        value = (xxhash.xxh64_intdigest(plain.encode("utf-8", "surrogatepass")) or 1) if plain else 0
-        self[word] = value
-        return value
 
+def few_rows(batches):
+    """The batches in slices of ``ROWS_AT_ONCE`` rows, which bounds what their words take."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(start, ROWS_AT_ONCE)
 
-def word_hashes(text, known: WordHashes) -> np.ndarray:
-    """Hashes of the words of a text in order; a null text has none."""
-    parts = (text or "").split()
-    hashes = np.fromiter(map(known.__getitem__, parts), np.uint64, len(parts))
-    return hashes[hashes != 0]
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts in order, and the places where each text's words begin and end.
+
+    There is one place more than texts; a null text has no words.
+    """
+    parts = pc.utf8_split_whitespace(texts.fill_null(""))
+    distinct = parts.flatten().dictionary_encode()
+    plain = pc.replace_substring_regex(pc.utf8_lower(distinct.dictionary), r"[^\p{L}\p{N}]+", "")
+    hashes = np.maximum(pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False), np.uint64(1))
+    hashes[pc.equal(plain, "").to_numpy(zero_copy_only=False)] = 0
+    found = hashes[distinct.indices.to_numpy()]
+    ends = np.cumsum(np.append(0, pc.list_value_length(parts).to_numpy()))
+    return found[found != 0], np.append(0, np.cumsum(found != 0))[ends]
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from passcast.llm import groups, ngram_join
+from passcast.llm import groups, line_dedup, ngram_join
 from passcast.llm.groups import components
-from passcast.llm.line_dedup import edit_distance, without_repeated_lines
+from passcast.llm.line_dedup import edit_distance, similar, simhashes, without_repeated_lines
 from passcast.llm.ngram_join import choose_bands, near_duplicates
 
 
@@ -94,6 +96,41 @@ def test_edit_distance_equals_the_table():
         assert edit_distance(a, b) == row[-1], (a, b)
 
 
+def test_similar_agrees_with_the_edit_distance():
+    rng = random.Random(8)
+    for _ in range(400):
+        a, b = (" ".join("".join(rng.choices("ab", k=rng.randint(1, 3))) for _ in range(rng.randint(1, 4))) for _ in range(2))
+        assert similar(a, b, 0.6) == (edit_distance(a, b) <= 0.4 * max(len(a), len(b)) + 1e-9), (a, b)
+
+
+def test_simhash_takes_the_majority_of_each_bit():
+    draw = np.random.default_rng(3)
+    hashes = draw.integers(0, 2 ** 63, 400_000).astype(np.uint64)
+    starts = np.unique(np.append([0, 255, 510, 1_000], draw.integers(0, len(hashes), 3_000)))
+    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
+    want = [np.packbits(2 * part.sum(axis=0, dtype=int) > len(part)).view(np.int64)[0] for part in np.split(bits, starts[1:])]
+    assert simhashes(hashes, starts).tolist() == want
+    assert simhashes(np.full(1_000, 2 ** 64 - 1, np.uint64), np.array([0])).tolist() == [-1]
+
+
+def test_crowded_buckets_of_similar_lines(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "BLOCK_ROWS", 4)
+    base = words(11, 400)
+    lines = [" ".join([*base[:i], f"changed{i}", *base[i + 1:]]) for i in range(60)]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    hashes = {r["line"]: r["bits"] for r in line_hashes(lines)}
+    bits = list(hashes.values())
+    links = [(i, j) for i in range(60) for j in range(i) if ((bits[i] ^ bits[j]) & (1 << 64) - 1).bit_count() <= 3]
+    kept = set(classes_of(links, range(60)).values())
+    got = {r["doc_id"] for r in without_repeated_lines(df).where("n_removed = 0").collect()}
+    assert got == kept and len(kept) < 30
+
+
+def line_hashes(lines):
+    batch = pa.record_batch([pa.array(range(len(lines))), pa.array(lines)], names=["id", "text"])
+    return [row for found in line_dedup._line_hashes([batch]) for row in found.to_pylist()]
+
+
 def test_one_occurrence_of_each_line_stays(spark):
     long = " ".join(words(5, 300))
     close = long.replace(long.split()[150], "changed")
