@@ -1,6 +1,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from passcast.operators import queue
 from passcast.sources import locations, messages
 
@@ -75,3 +77,18 @@ def test_delivery_lag_skips_non_integer_send_times(spark):
     r = rows[0]
     assert (r["queue"], r["receive_date"], r["deliveries"]) == ("passes", dt.date(2026, 5, 4), 2)
     assert abs(r["max_lag_seconds"] - 5.5) < 1e-9 and abs(r["mean_lag_seconds"] - 5.25) < 1e-9
+
+
+def test_csv_columns_are_bound_by_name_and_read_as_text(spark, tmp_path):
+    # Location lines below are made up for the test.
+    path = tmp_path / "cities.csv"
+    path.write_text('﻿region,city,country,country_code,latitude,longitude\n'
+                    'WA,"Perth, ""North""",AU,AUS,-31.950,115.860\n,Hawke’s Bay,NZ,NZL,,176.8\n', encoding="utf-8")
+    got = sorted(map(tuple, locations.read_locations_csv(spark, str(path)).collect()))
+    assert got == [("Hawke’s Bay", "", "NZ", "NZL", "", "176.8"),
+                   ('Perth, "North"', "WA", "AU", "AUS", "-31.950", "115.860")]
+
+
+def test_other_file_types_are_refused(spark):
+    with pytest.raises(ValueError, match="csv"):
+        locations.read_locations_csv(spark, "cities.json")
