@@ -1,13 +1,13 @@
 """Removal of repeated lines, exact and fuzzy, across all documents.
 
-Lines are compared as their normalised words.  A 64-bit SimHash is cut into
-five blocks; lines that differ in at most three bits agree in at least two
-blocks, so they meet in a join on pairs of blocks.  Those that meet are
-verified by edit similarity, and each connected group keeps one occurrence.
+Lines are compared as their normalised words.  MinHashes of a line's words, in
+which a word counts by its length, are cut into bands; lines that agree in a
+band and in most bits of a sketch are candidates.  These are verified by edit
+similarity, and each connected group keeps one occurrence.
 """
 
 import sys
-from itertools import chain, combinations, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,33 +17,53 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passcast.llm.groups import BLOCK_ROWS, components, in_batches, join_few, saved, sorted_groups
-from passcast.llm.words import few_rows, word_hashes
+from passcast.llm.groups import (BLOCK_ROWS, components, in_batches, in_blocks, join_few, met_before, saved, shared_buckets,
+                                 sorted_groups)
+from passcast.llm.ngram_join import choose_bands
+from passcast.llm.words import few_rows, numbered_words, word_hashes
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MOST_BITS = 3
-CUTS = (0, 13, 26, 39, 52, 64)
-PAIRS = list(combinations(range(len(CUTS) - 1), 2))
-
-
-def simhashes(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """64-bit SimHash of each run of word hashes; runs begin at ``starts`` and are not empty."""
-    sizes = np.diff(starts, append=len(words))
-    # Eight one-byte counters to a machine word; no more than 255 words are added up before they are widened.
-    parts = -(-sizes // 255)
-    first = np.cumsum(parts) - parts
-    begins = np.repeat(starts, parts) + 255 * (np.arange(parts.sum()) - np.repeat(first, parts))
-    counts = []
-    for at in range(0, len(begins), 1024):
-        some = begins[at:at + 1025]
-        own = words[some[0]:some[1024] if len(some) > 1024 else None]
-        lanes = np.unpackbits(own.view(np.uint8).reshape(len(own), 8), axis=1).view(np.uint64)
-        counts.append(np.add.reduceat(lanes, some[:1024] - some[0], axis=0).view(np.uint8))
-    counts = np.concatenate(counts)
-    if len(begins) > len(starts):
-        counts = np.add.reduceat(counts.astype(np.int64), first, axis=0)
-    return np.packbits(counts > sizes[:, None] // 2, axis=1).view(np.int64).ravel()
+# Lines that share half of their letters in equal words differ in 21 of 64 bits or fewer, nine times in ten.
+MOST_BITS = 20
+SKETCH_BITS = 64
+
+
+def bands_for(similarity: float, recall: float) -> tuple[int, int]:
+    """Bands and rows a band that find lines of this edit similarity with the target recall.
+
+    If exchanged words had no letter in common, the share of letters in equal
+    words would be similarity / (2 - similarity); it is squared as an edited
+    word counts as changed whole.
+    """
+    return choose_bands((similarity / (2 - similarity)) ** 2, recall, SKETCH_BITS)
+
+
+def line_sketches(hashes: np.ndarray, lengths: np.ndarray, numbers: np.ndarray, starts: np.ndarray, bands: int,
+                  rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """64 bits and one 32-bit value per band for each run of word numbers; runs begin at ``starts`` and are not empty."""
+    draw = np.random.default_rng(20240611)
+    low, shares = (hashes >> np.uint64(32)).astype(np.uint32), (1 / np.maximum(lengths, 1)).astype(np.float32)
+    numbers = numbers.astype(np.intp)
+    bits, values = np.zeros(len(starts), np.uint64), np.zeros((bands, len(starts)), np.uint32)
+    for k in range(SKETCH_BITS):
+        factor, shift = draw.integers(1, 2 ** 32, 2, dtype=np.uint32) | np.uint32(1)
+        order = low * factor + shift
+        order ^= order >> np.uint32(15)
+        order *= np.uint32(0x2C1B3C6D)
+        order ^= order >> np.uint32(13)
+        # Floats that are not negative are ordered as their bits are.
+        least = np.minimum.reduceat((order.astype(np.float32) * shares).view(np.uint32)[numbers], starts)
+        least *= np.uint32(0x9E3779B1)
+        least ^= least >> np.uint32(15)
+        least *= np.uint32(0x85EBCA6B)
+        bits |= (least >> np.uint32(31)).astype(np.uint64) << np.uint64(k)
+        if k < bands * rows:
+            value = values[k // rows]
+            value *= np.uint32(0x01000193)
+            value ^= least
+            value ^= value >> np.uint32(16)
+    return bits.view(np.int64), values.T.view(np.int32)
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -83,13 +103,14 @@ def similar(a: str, b: str, threshold: float) -> bool:
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
-                           similarity: float = 0.9) -> DataFrame:
+                           similarity: float = 0.9, recall: float = 0.95) -> DataFrame:
     """The documents with repeated lines removed, and ``n_lines`` and ``n_removed`` added.
 
     Equal lines (same words, whatever their case, punctuation and spacing),
-    and lines within ``MOST_BITS`` SimHash bits of each other whose edit
-    similarity is at least ``similarity``, form connected groups over all
-    documents.  Each group keeps its occurrence in the document with the
+    and lines whose edit similarity is at least ``similarity``, form connected
+    groups over all documents.  Pairs that differ in whole words are found with
+    at least the chance ``recall``; many single letters changed all over a line
+    leave few equal words, and such pairs can be missed.  Each group keeps its occurrence in the document with the
     smallest id, there the first; all others are cut out.  Lines without a
     letter or digit always stay.
 
@@ -100,35 +121,38 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = slim.schema["id"].dataType.simpleString()
-    lines = saved(slim.mapInArrow(_line_hashes, f"id {kind}, line bigint, bits bigint, at int, again boolean"))
-    distinct = saved(lines.where("not again").groupBy("line")
-                     .agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"), F.max("bits").alias("bits"),
-                          F.count(F.lit(1)).alias("n")))
-
-    hashes = saved(distinct.groupBy("bits").agg(F.count(F.lit(1)).alias("n")))
-    crowded = saved(hashes.select(F.explode(F.array(*_buckets())).alias("bucket"), "n").groupBy("bucket")
-                    .agg(F.sum("n").alias("n")).where(F.col("n") > BLOCK_ROWS)
-                    .select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
-    spread = _in_parts(hashes.select("bits", F.explode(F.array(*_buckets())).alias("bucket")), crowded, "bits")
-    near = (spread.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-            .mapInArrow(_near_in_bits, "bits bigint, bucket bigint")
-            .unionByName(hashes.where("n > 1").select("bits", _buckets()[0].alias("bucket")))
-            .groupBy("bits").agg(F.collect_set("bucket").alias("met")))
-    wanted = saved(join_few(distinct.select(F.col("line").alias("node"), "id", "at", "bits"), saved(near), "bits"))
+    lines = saved(slim.mapInArrow(_line_hasher(*bands_for(similarity, recall)), f"id {kind}, line bigint, bits bigint, at int, again boolean, "
+                                  "bands array<int>"))
+    first = lines.where("not again")
+    distinct = saved(first.groupBy("line").agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"),
+                                               F.max("bits").alias("bits"), F.count(F.lit(1)).alias("n")))
+
+    # How many lines a bucket holds is estimated from some of them; it only decides into how many parts it is cut.
+    one_in = max(1, BLOCK_ROWS // 4)
+    some = first.where(F.pmod(F.xxhash64(F.lit(3), "bits"), F.lit(one_in)) == 0)
+    crowded = saved(_in_buckets(some).distinct().groupBy("bucket").agg((F.count(F.lit(1)) * one_in).alias("n"))
+                    .where(F.col("n") > BLOCK_ROWS).select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
+    spread = _in_parts(_in_buckets(first.groupBy("bits").agg(F.min("bands").alias("bands"))), crowded, "bits")
+    same_bits = distinct.groupBy("bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    near = saved(spread.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+                 .mapInArrow(_near_in_bits, "bits bigint, bucket bigint").distinct()
+                 .unionByName(same_bits.select("bits", F.col("bits").alias("bucket"))))
+    met = saved(shared_buckets(join_few(distinct.select(F.col("line").alias("node"), "bits"), near, "bits")
+                               .select("node", "bucket").distinct()))
+    wanted = saved(join_few(distinct.select(F.col("line").alias("node"), "id", "at", "bits"), met, "node"))
     asked = wanted.groupBy("id").agg(F.collect_list(F.struct("node", "at")).alias("lines"))
     texts = join_few(slim, saved(asked), "id").mapInArrow(_texts_of_lines, "node bigint, text string")
-    rows = (join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
-            .select("node", "bits", "text", F.explode("met").alias("bucket")))
-    alike = (_in_parts(rows, crowded, "node").repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    rows = join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
+    keys = ["bucket", "first", "second"]
+    alike = (in_blocks(rows, block_rows=BLOCK_ROWS).repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_verifier(similarity), "a bigint, b bigint"))
     classes = components(alike)
 
     in_class = distinct.join(classes, distinct["line"] == classes["node"], "left")
     groups = in_class.select("line", "id", "n", F.coalesce("component", "line").alias("group"),
                              F.col("component").isNotNull().alias("fuzzy"))
-    chosen = (groups.where("fuzzy").groupBy("group")
-              .agg(F.min(F.struct("id", "line")).alias("kept")))
-    kept = (groups.where("fuzzy").join(chosen, "group").select("line", "kept")
+    chosen = saved(groups.where("fuzzy").groupBy("group").agg(F.min(F.struct("id", "line")).alias("kept")))
+    kept = (join_few(groups.where("fuzzy"), chosen, "group").select("line", "kept")
             .unionByName(groups.where("not fuzzy and n > 1").select("line", F.struct("id", "line").alias("kept"))))
     cut = (lines.where("again").select("id", "at")
            .unionByName(lines.where("not again").join(kept.withColumnRenamed("line", "same"), F.col("line") == F.col("same"))
@@ -146,11 +170,11 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
             .select(*docs.columns, "n_lines", "n_removed"))
 
 
-def _buckets():
-    """A bucket for each pair of blocks of ``bits``: the number of the pair, then the two blocks."""
-    def block(i):
-        return F.shiftrightunsigned("bits", CUTS[i]).bitwiseAND(F.lit((1 << CUTS[i + 1] - CUTS[i]) - 1))
-    return [F.shiftleft(block(i), 13).bitwiseOR(block(j)).bitwiseOR(F.lit(k << 40)) for k, (i, j) in enumerate(PAIRS)]
+def _in_buckets(rows):
+    """A row for each band: ``bits`` and the bucket, which is the number of the band and its value."""
+    return (rows.select("bits", F.posexplode("bands").alias("band", "value"))
+            .select("bits", F.shiftleft(F.col("band").cast("bigint"), 32)
+                    .bitwiseOR(F.col("value").cast("bigint").bitwiseAND(F.lit(0xFFFFFFFF))).alias("bucket")))
 
 
 def _in_parts(rows, crowded, key):
@@ -166,26 +190,31 @@ def _line_hash(words):
     return xxhash.xxh3_64_intdigest(words) - (1 << 63)
 
 
-def _line_hashes(batches):
-    for batch in few_rows(batches):
-        lines = pc.split_pattern(batch.column("text").fill_null(""), "\n")
-        words, places = word_hashes(lines.flatten())
-        full = np.flatnonzero(np.diff(places))
-        if not len(full):
-            continue
-        counts = pc.list_value_length(lines).to_numpy()
-        owner = np.repeat(np.arange(len(counts)), counts)[full]
-        at = full - (np.cumsum(counts) - counts)[owner]
-        hashes = [_line_hash(words[start:end]) for start, end in zip(places[full], places[full + 1], strict=True)]
-        again = np.ones(len(full), bool)
-        again[np.unique(np.array([owner, hashes]), axis=1, return_index=True)[1]] = False
-        yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(hashes, pa.int64()),
-                               pa.array(simhashes(words, places[full])), pa.array(at.astype(np.int32)), pa.array(again)],
-                              names=["id", "line", "bits", "at", "again"])
+def _line_hasher(bands, rows):
+    def run(batches):
+        for batch in few_rows(batches):
+            lines = pc.split_pattern(batch.column("text").fill_null(""), "\n")
+            hashes, lengths, numbers, places = numbered_words(lines.flatten())
+            full = np.flatnonzero(np.diff(places))
+            if not len(full):
+                continue
+            counts = pc.list_value_length(lines).to_numpy()
+            owner = np.repeat(np.arange(len(counts)), counts)[full]
+            at = full - (np.cumsum(counts) - counts)[owner]
+            words = hashes[numbers]
+            names = [_line_hash(words[start:end]) for start, end in zip(places[full], places[full + 1], strict=True)]
+            again = np.ones(len(full), bool)
+            again[np.unique(np.array([owner, names]), axis=1, return_index=True)[1]] = False
+            bits, values = line_sketches(hashes, lengths, numbers, places[full], bands, rows)
+            values = pa.ListArray.from_arrays(np.arange(0, values.size + 1, bands, dtype=np.int32), values.ravel())
+            yield pa.record_batch([batch.column("id").take(pa.array(owner)), pa.array(names, pa.int64()), pa.array(bits),
+                                   pa.array(at.astype(np.int32)), pa.array(again), values],
+                                  names=["id", "line", "bits", "at", "again", "bands"])
+    return run
 
 
 def _near_in_bits(batches):
-    """SimHashes within ``MOST_BITS`` of another, each in the first bucket in which the two meet."""
+    """Sketches within ``MOST_BITS`` of another in their bucket."""
     held = np.empty((3, 0), np.int64)
     for batch in chain(batches, [None]):
         if batch is not None:
@@ -195,26 +224,15 @@ def _near_in_bits(batches):
         bits, bucket = held[:2, :end]
         group = np.searchsorted(changes, np.arange(end), side="right")
         held = held[:, end:].copy()
-        found, left, step = [], np.arange(end), 0
+        near, left, step = np.zeros(end, bool), np.arange(end), 0
         while len(left):
             step += 1
             left = left[left + step < end]
             left = left[group[left] == group[left + step]]
-            apart = (bits[left] ^ bits[left + step]).view(np.uint64)
-            near = np.bitwise_count(apart) <= MOST_BITS
-            met = left[near][_first_pair(apart[near]) == bucket[left[near]] >> 40]
-            found += [met, met + step]
-        if found and len(at := np.unique(np.concatenate(found))):
-            yield pa.record_batch([pa.array(bits[at]), pa.array(bucket[at])], names=["bits", "bucket"])
-
-
-def _first_pair(apart):
-    """The number of the first pair of blocks without a difference."""
-    first = np.full(len(apart), len(PAIRS))
-    for k, (i, j) in reversed(list(enumerate(PAIRS))):
-        mask = sum((1 << CUTS[b + 1]) - (1 << CUTS[b]) for b in (i, j))
-        first[apart & np.uint64(mask) == 0] = k
-    return first
+            met = left[np.bitwise_count((bits[left] ^ bits[left + step]).view(np.uint64)) <= MOST_BITS]
+            near[met] = near[met + step] = True
+        if near.any():
+            yield pa.record_batch([pa.array(bits[near]), pa.array(bucket[near])], names=["bits", "bucket"])
 
 
 def _texts_of_lines(batches):
@@ -234,16 +252,24 @@ def _texts_of_lines(batches):
 
 def _verifier(similarity):
     def run(batches):
-        for table in sorted_groups(batches, ["bucket", "part"]):
+        for table in sorted_groups(batches, ["bucket", "first", "second"]):
             if table.num_rows < 2:
                 continue
             table = table.sort_by("node")
+            bucket, first, second = (table.column(k)[0].as_py() for k in ("bucket", "first", "second"))
             bits, nodes, texts = table.column("bits").to_numpy(), table.column("node").to_pylist(), table.column("text")
-            apart = (bits[:, None] ^ bits[None, :]).view(np.uint64)
-            later, earlier = np.nonzero(np.tril(np.bitwise_count(apart) <= MOST_BITS, -1))
-            here = _first_pair(apart[later, earlier]) == table.column("bucket")[0].as_py() >> 40
+            sizes, blocks = pc.utf8_length(texts).to_numpy(), table.column("block").to_numpy()
+            here = np.bitwise_count((bits[:, None] ^ bits[None, :]).view(np.uint64)) <= MOST_BITS
+            longest = np.maximum(sizes[:, None], sizes[None, :])
+            here &= np.abs(sizes[:, None] - sizes[None, :]) <= (1 - similarity) * longest + 1e-9
+            if first != second:
+                here &= blocks[:, None] != blocks[None, :]
+            before = met_before(table.column("met").to_pylist(), bucket)
+            if before is not None:
+                here &= ~before
+            later, earlier = np.nonzero(np.tril(here, -1))
             texts, group = texts.to_pylist(), np.arange(len(nodes))
-            for i, j in zip(later[here].tolist(), earlier[here].tolist(), strict=True):
+            for i, j in zip(later.tolist(), earlier.tolist(), strict=True):
                 if group[i] != group[j] and similar(texts[i], texts[j], similarity):
                     group[group == group[i]] = group[j]
                     yield nodes[j], nodes[i]

@@ -34,6 +34,8 @@ def choose_bands(threshold: float, recall: float, most_hashes: int = 128) -> tup
     best = None
     for rows in range(1, most_hashes + 1):
         miss = 1 - threshold ** rows
+        if miss == 1:
+            break  # too selective to ever find a pair
         bands = 1 if miss <= 0 else int(np.ceil(np.log(1 - recall) / np.log(miss)))
         if bands * rows <= most_hashes:
             best = (max(1, bands), rows)

@@ -35,19 +35,27 @@ def few_rows(batches):
             yield batch.slice(start, ROWS_AT_ONCE)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts in order, and the places where each text's words begin and end.
+def numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """64-bit hashes and lengths of different words, the number of each word of all texts in order, and the places.
 
-    There is one place more than texts; a null text has no words.
+    Places are where each text's words begin and end, one more than texts; a
+    null text has no words.
     """
     parts = pc.utf8_split_whitespace(texts.fill_null(""))
     distinct = parts.flatten().dictionary_encode()
     plain = pc.replace_substring_regex(pc.utf8_lower(distinct.dictionary), r"[^\p{L}\p{N}]+", "")
     hashes = np.maximum(pd.util.hash_array(plain.to_numpy(zero_copy_only=False), categorize=False), np.uint64(1))
     hashes[pc.equal(plain, "").to_numpy(zero_copy_only=False)] = 0
-    found = hashes[distinct.indices.to_numpy()]
+    numbers = distinct.indices.to_numpy()
+    found = hashes[numbers] != 0
     ends = np.cumsum(np.append(0, pc.list_value_length(parts).to_numpy()))
-    return found[found != 0], np.append(0, np.cumsum(found != 0))[ends]
+    return hashes, pc.utf8_length(plain).to_numpy(), numbers[found], np.append(0, np.cumsum(found))[ends]
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts in order, and the places where each text's words begin and end."""
+    hashes, _, numbers, places = numbered_words(texts)
+    return hashes[numbers], places
 
 
 def mix(values: np.ndarray) -> np.ndarray:

@@ -2,12 +2,11 @@ import random
 from collections import defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from passcast.llm import groups, line_dedup, ngram_join
 from passcast.llm.groups import components
-from passcast.llm.line_dedup import edit_distance, similar, simhashes, without_repeated_lines
+from passcast.llm.line_dedup import bands_for, edit_distance, line_sketches, similar, without_repeated_lines
 from passcast.llm.ngram_join import choose_bands, near_duplicates
 
 
@@ -103,14 +102,40 @@ def test_similar_agrees_with_the_edit_distance():
         assert similar(a, b, 0.6) == (edit_distance(a, b) <= 0.4 * max(len(a), len(b)) + 1e-9), (a, b)
 
 
-def test_simhash_takes_the_majority_of_each_bit():
+def test_sketches_agree_by_the_share_of_letters_in_equal_words():
     draw = np.random.default_rng(3)
-    hashes = draw.integers(0, 2 ** 63, 400_000).astype(np.uint64)
-    starts = np.unique(np.append([0, 255, 510, 1_000], draw.integers(0, len(hashes), 3_000)))
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1)
-    want = [np.packbits(2 * part.sum(axis=0, dtype=int) > len(part)).view(np.int64)[0] for part in np.split(bits, starts[1:])]
-    assert simhashes(hashes, starts).tolist() == want
-    assert simhashes(np.full(1_000, 2 ** 64 - 1, np.uint64), np.array([0])).tolist() == [-1]
+    hashes, lengths = draw.integers(1, 2 ** 63, 30_000).astype(np.uint64), draw.integers(1, 12, 30_000)
+    numbers = np.arange(30_000).reshape(1_000, 30)
+    changed = numbers.copy()
+    changed[:, :3] = np.roll(numbers[:, :3], 1, axis=0)
+    starts = np.arange(0, 60_000, 30)
+    bits, bands = line_sketches(hashes, lengths, np.append(numbers, changed), starts, 22, 1)
+    total, lost = lengths[numbers].sum(axis=1), lengths[numbers[:, :3]].sum(axis=1)
+    share = np.mean((total - lost) / (total + np.roll(lost, 1)))
+    assert abs((bands[:1_000] == bands[1_000:]).mean() - share) < 0.02
+    assert abs(np.bitwise_count((bits[:1_000] ^ bits[1_000:]).view(np.uint64)).mean() / 64 - (1 - share) / 2) < 0.01
+    assert abs(np.bitwise_count((bits[:999] ^ bits[1:1_000]).view(np.uint64)).mean() - 32) < 0.5
+
+
+def test_lines_of_any_length_are_found_as_by_all_pairs(spark):
+    rng, lines = random.Random(12), []
+    common, rare = [w[:rng.randint(1, 4)] for w in words(1, 40)], [w[:rng.randint(3, 6)] + w[:rng.randint(0, 5)] for w in words(2, 3_000)]
+    for i in range(150):
+        line = [rng.choice(common if rng.random() < 0.4 else rare) for _ in range(10 + i % 51)]
+        other = line
+        for at in rng.sample(range(len(line)), len(line)):
+            more = [*other[:at], rng.choice(rare), *other[at + 1:]]
+            if not similar(" ".join(line), " ".join(more), 0.9):
+                break
+            other = more
+        lines += [" ".join(line), " ".join(other)]
+    links = [(i, j) for j in range(len(lines)) for i in range(j) if abs(len(lines[i]) - len(lines[j])) <= 40
+             and lines[i] != lines[j] and similar(lines[i], lines[j], 0.9)]
+    df = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
+    cut = {r["doc_id"] for r in without_repeated_lines(df).where("n_removed = 1").collect()}
+    want = {j for _, j in links}
+    assert len(want) > 100 and cut >= {j for j in range(len(lines)) if lines[j] in lines[:j]}
+    assert len(cut & want) >= 0.95 * len(want) and not cut - want - {j for j in range(len(lines)) if lines[j] in lines[:j]}
 
 
 def test_crowded_buckets_of_similar_lines(spark, monkeypatch):
@@ -118,17 +143,12 @@ def test_crowded_buckets_of_similar_lines(spark, monkeypatch):
     base = words(11, 400)
     lines = [" ".join([*base[:i], f"changed{i}", *base[i + 1:]]) for i in range(60)]
     df = spark.createDataFrame(list(enumerate(lines)), "doc_id int, text string")
-    hashes = {r["line"]: r["bits"] for r in line_hashes(lines)}
-    bits = list(hashes.values())
-    links = [(i, j) for i in range(60) for j in range(i) if ((bits[i] ^ bits[j]) & (1 << 64) - 1).bit_count() <= 3]
-    kept = set(classes_of(links, range(60)).values())
-    got = {r["doc_id"] for r in without_repeated_lines(df).where("n_removed = 0").collect()}
-    assert got == kept and len(kept) < 30
+    assert [r["doc_id"] for r in without_repeated_lines(df).where("n_removed = 0").collect()] == [0]
 
 
-def line_hashes(lines):
-    batch = pa.record_batch([pa.array(range(len(lines))), pa.array(lines)], names=["id", "text"])
-    return [row for found in line_dedup._line_hashes([batch]) for row in found.to_pylist()]
+def test_line_bands_reach_the_recall():
+    bands, rows = bands_for(0.9, 0.95)
+    assert 1 - (1 - (0.9 / 1.1) ** (2 * rows)) ** bands >= 0.95
 
 
 def test_one_occurrence_of_each_line_stays(spark):
@@ -140,7 +160,7 @@ def test_one_occurrence_of_each_line_stays(spark):
     out = without_repeated_lines(df)
     got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in out.collect()}
     assert out.columns == ["doc_id", "text", "at", "n_lines", "n_removed"]
-    assert got == {1: ("Head line\nown text a\n---", 3, 0), 2: (f"{long}\n---\nown text b", 4, 1), 3: ("", 2, 2),
+    assert got == {1: ("Head line\nown text a\n---", 3, 0), 2: (f"{long}\n---", 4, 2), 3: ("", 2, 2),
                    4: (None, 0, 0), 5: ("", 1, 0), 6: ("twice\nnew", 3, 1), None: ("Head line", 1, 0), 7: ("\nend", 3, 1)}
     assert without_repeated_lines(df.limit(0)).count() == 0
 
