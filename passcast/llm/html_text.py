@@ -1,13 +1,13 @@
-"""Main text of web pages by the distribution of text over their lines.
+"""Main text of web pages.
 
 Markup is stripped into lines, one for each block element.  Elements that are
-never part of an article (menus, scripts, adverts and so on) leave only blank
-lines.  Text lengths are summed over a sliding window of lines: the article
-starts where these sums surge and ends where they dive back to nothing.
+never part of an article (menus, scripts, adverts and so on) are left out,
+unless they wrap the article itself; every other line stays.
 """
 
 import re
 import sys
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-WINDOW_LINES = 3
-SURGE_CHARACTERS = 80
-
 # Elements whose content is no text of the page.
 SKIPPED = frozenset("script style noscript template svg math iframe object canvas video audio select textarea button "
                     "title".split())
@@ -41,46 +38,53 @@ ENDS_PARAGRAPH = frozenset("address article aside blockquote details div dl fiel
 
 TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?>[^>\"']+|\"[^\"]*\"|'[^']*')*+)>|"
                    r"<(/?)([a-zA-Z][^\s/>]*)([^>]*)>", re.S)
-MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|(\bhidden\b|display\s*:\s*none)""", re.I)
+ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]+))?""")
+DISPLAY_NONE = re.compile(r"display\s*:\s*none")
 
 
-def _surrounds(tag: str, attributes: str) -> bool:
+def _surrounds(tag: str, attributes: str) -> str | None:
+    """``always`` or ``marked`` for an element around an article; a marked one may turn out to wrap the article."""
     if tag in AROUND:
-        return True
+        return "marked" if tag in ("form", "header", "aside") else "always"
     if not attributes or tag in ("html", "body"):
-        return False
-    words = COMMENT_WORDS if tag in ("article", "main") else AROUND_WORDS
-    return any(hidden or words & set(re.split(r"[^a-z]+", value.lower())) for value, hidden in MARKS.findall(attributes))
+        return None
+    words, hidden = set(), False
+    for name, value in ATTRIBUTE.findall(attributes.lower()):
+        value = value.strip("\"'").strip()
+        if name in ("class", "id", "role"):
+            words.update(re.split(r"[^a-z]+", value))
+        hidden |= (name == "hidden" and value in ("", "hidden") or name == "aria-hidden" and value == "true"
+                   or name == "style" and DISPLAY_NONE.search(value) is not None)
+    if words & COMMENT_WORDS:
+        return "always"
+    return "marked" if hidden or tag not in ("article", "main") and words & AROUND_WORDS else None
 
 
 def page_lines(html: str) -> list[tuple[str, bool]]:
-    """Lines of a page and whether each is inside an article or main element.
+    """Lines of a page, without what surrounds the article, and whether each is inside an article or main element.
 
-    What surrounds an article becomes ``WINDOW_LINES`` blank lines, or none
-    if it stands inside the article.
+    An element that holds the main element, the only articles of the page or,
+    on a page without these, most of its text is no surrounding.
     """
     lines, text, stack = [], [], []
-    position, skipped, inside = 0, 0, 0
+    position, inside, number = 0, 0, 0
+    around, marked, wraps, holders = (), set(), set(), set()
 
     def end_line():
         line = " ".join(unescape("".join(text)).split())
         text.clear()
         if line:
-            lines.append((line, inside > 0))
+            lines.append((line, inside > 0, around))
 
     def close(down_to):
-        nonlocal skipped, inside
+        nonlocal around, inside
         while len(stack) > down_to:
-            _, was_skipped, was_inside = stack.pop()
-            skipped -= was_skipped
+            _, around, was_inside = stack.pop()
             inside -= was_inside
-            if was_skipped and not skipped and not inside:
-                lines.extend([("", False)] * WINDOW_LINES)
 
     while position < len(html):
         token = TOKEN.search(html, position)
-        if not skipped:
-            text.append(html[position:token.start() if token else len(html)])
+        text.append(html[position:token.start() if token else len(html)])
         if not token:
             break
         position = token.end()
@@ -95,7 +99,7 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
         if closing:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if at is not None:
-                if tag not in INLINE:
+                if tag not in INLINE or stack[at][1] != around:
                     end_line()
                 close(at)
         elif tag in SKIPPED:
@@ -107,27 +111,44 @@ def page_lines(html: str) -> list[tuple[str, bool]]:
                 at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE), None)
                 if at is not None and stack[at][0] == "p":
                     close(at)
-            around, main = _surrounds(tag, attributes), tag in ("article", "main")
-            stack.append((tag, around, main and not skipped))
-            skipped += around
-            inside += main and not skipped
+            kind, main = _surrounds(tag, attributes), tag in ("article", "main")
+            main = main and kind != "always"
+            if kind:
+                end_line()
+            stack.append((tag, around, main))
+            inside += main
+            if main:
+                (wraps if tag == "main" else holders).update(around)
+            if kind:
+                number += 1
+                around = (*around, number)
+                if kind == "marked":
+                    marked.add(number)
     end_line()
-    return lines
+    return _without_surroundings(lines, marked, wraps, holders)
+
+
+def _without_surroundings(lines, marked, wraps, holders):
+    """The lines outside of all surroundings; ``wraps`` holds a main element, ``holders`` an article element."""
+    def left():
+        return [(line, inside) for line, inside, around in lines if wraps.issuperset(around)]
+
+    if not any(inside for _, inside in left()):
+        if sum(len(line) for line, inside, _ in lines if inside) > sum(len(line) for line, _ in left()):
+            wraps |= marked & holders
+        else:
+            sizes = Counter()
+            for line, _, around in lines:
+                sizes.update(dict.fromkeys(around, len(line)))
+            wraps |= {n for n in marked if 2 * sizes[n] > sum(len(line) for line, _, _ in lines)}
+    return left()
 
 
 def main_text(html: str | None) -> str:
     """The article of a page: blocks in order, joined by an empty line; empty for a null page."""
     lines = page_lines(html or "")
-    if any(inside for _, inside in lines):
-        lines = [(line if inside else "", inside) for line, inside in lines]
-    sizes = [len(line) for line, _ in lines]
-    sums = [sum(sizes[i:i + WINDOW_LINES]) for i in range(len(sizes))]
-    highest, kept, start = max(sums, default=0), [], 0
-    for dive in [i for i, s in enumerate(sums) if not s] + [len(sums)]:
-        if max(sums[start:dive], default=0) >= min(SURGE_CHARACTERS, highest):
-            kept += [line for line, _ in lines[start:dive] if line]
-        start = dive + 1
-    return "\n\n".join(kept)
+    article = any(inside for _, inside in lines)
+    return "\n\n".join(line for line, inside in lines if inside or not article)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -29,6 +29,23 @@ def test_pages_without_article_elements_keep_their_dense_part():
     assert text.split("\n\n") == [*((("word " * 30) + str(i)) for i in range(4)), ("end " * 25).strip()]
 
 
+@pytest.mark.parametrize("opening", ['<div class="content-sidebar-wrap"><main>', '<div class="has-sidebar"><article>', "<form><div>",
+                                     '<article style="overflow:hidden">', '<div aria-hidden="false">', '<div class="has-sidebar">'])
+def test_wrappers_of_the_article_stay(opening):
+    page = f"<body><nav>Home</nav>{opening}<p>{'word ' * 30}</p><div class=share>Share</div><p>End</p>"
+    assert main_text(page) == ("word " * 30).strip() + "\n\nEnd"
+
+
+@pytest.mark.parametrize("attribute", ["hidden", 'style="display: none"', 'aria-hidden="true"'])
+def test_hidden_elements_are_left_out(attribute):
+    assert main_text(f"<p>Seen by all</p><div {attribute}>Not seen</div><p>Seen</p>") == "Seen by all\n\nSeen"
+
+
+def test_short_lines_next_to_adverts_stay():
+    page = f"<h1>Title</h1><div class=ad>Buy</div><p>{'word ' * 30}</p><div class=newsletter>Join</div><p>The end.</p>"
+    assert main_text(page).split("\n\n") == ["Title", ("word " * 30).strip(), "The end."]
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<p", "<!--", "&", "</p></p>", "<script>x", "<a href=\"x>y", "<nav>only</nav>"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
