@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from passcast.llm.groups import saved
+from passcast.llm.groups import BROADCAST_BUCKETS, join_few, saved
 from passcast.llm.words import plain_word
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,6 +28,7 @@ WIDTHS = (1, 2, 3)
 STEMS = (4, 5)
 LEARNT_PER_CLASS = 2_000
 REMEMBERED_WORDS = 100_000
+SCORE_BINS = 1_000
 
 
 def features(word: str) -> list[int]:
@@ -172,6 +173,7 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -
     order = np.argsort(scores)
     scores, toxic, weights = scores[order], toxic[order], weights[order]
     errors = np.append(0, np.cumsum(np.where(toxic == 1, weights, -weights)))
+    errors[1:-1][scores[1:] == scores[:-1]] = np.inf  # equal scores stay on one side
     best = np.flatnonzero(errors <= errors.min() + 1e-9)
     edges = np.concatenate([[0], (scores[1:] + scores[:-1]) / 2, [1]])
     return float(edges[best[np.argmin(np.abs(edges[best] - 0.5))]])
@@ -185,9 +187,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     The network learns from at most ``per_class`` labelled documents of each
     class, picked by a hash of their ids among those that meet ``learn_from``
     (a condition on ``id_col``); this bound keeps training on one machine.
-    One in five of them sets the thresholds: one for each language in which
-    both classes occur there, and 0.5 for all others.  The score itself sees
-    nothing but the text.
+    One in five of them is left out of training.  All labelled documents that
+    meet ``learn_from`` and weren't trained on set the thresholds: one for each
+    language in which both classes occur there, and 0.5 for all others.  The
+    score itself sees nothing but the text.
 
     Null and empty texts get the score of a text without words.  Without
     labels of both classes every score is 0.5 and nothing is toxic.  Labels
@@ -209,18 +212,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return docs.withColumns({"toxicity": F.lit(0.5), "is_toxic": F.lit(False)})
     aside = np.arange(len(toxic)) % 5 == 4
     model = train(sample["text"][~aside].tolist(), toxic[~aside])
-    scores = model.score_texts(sample["text"][aside].tolist())
-    weights = np.array([counts[c] / (toxic == c).sum() for c in (0, 1)])[toxic[aside]]
-    langs = sample["lang"][aside].to_numpy()
-    thresholds = {lang: best_threshold(scores[langs == lang], toxic[aside][langs == lang], weights[langs == lang])
-                  for lang in set(langs) if lang is not None}
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
         return pd.Series(sent.value.score_texts(text.tolist()))
 
+    trained = docs.sparkSession.createDataFrame([(i,) for i in sample["id"][~aside].drop_duplicates().tolist()],
+                                                f"id {texts.schema['id'].dataType.simpleString()}")
+    others = saved(known.join(F.broadcast(trained), "id", "left_anti"))
+    bins = (join_few(texts, others, "id", most=BROADCAST_BUCKETS)
+            .select("lang", "label", F.least(F.floor(score("text") * SCORE_BINS), F.lit(SCORE_BINS - 1)).alias("bin"))
+            .groupBy("lang", "label", "bin").agg(F.count(F.lit(1)).alias("n")).toPandas())
+    # Training took more of the rarer class; each class weighs as much as all of its labels.
+    left = bins.groupby("label")["n"].sum()
+    bins["weight"] = bins["n"] * bins["label"].map(lambda c: counts[c] / left[c])
+    thresholds = {lang: best_threshold((own["bin"].to_numpy() + 0.5) / SCORE_BINS, own["label"].to_numpy(), own["weight"].to_numpy())
+                  for lang, own in bins.groupby("lang") if own["label"].nunique() == 2}
     threshold = F.lit(0.5)
-    for lang, value in sorted(thresholds.items()):
-        threshold = F.when(F.col(lang_col) == lang, value).otherwise(threshold)
+    if thresholds:
+        by_lang = F.create_map(*(F.lit(x) for pair in sorted(thresholds.items()) for x in pair))
+        threshold = F.coalesce(F.try_element_at(by_lang, F.col(lang_col)), threshold)
     return docs.withColumn("toxicity", score(text_col)).withColumn("is_toxic", F.col("toxicity") >= threshold)

@@ -149,6 +149,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert [r[0] for r in nothing] == [0.5]
 
 
+def test_thresholds_use_all_labels_of_a_rare_language(spark):
+    # A made-up insult, which is mostly labelled harmless in the rare language.
+    rows = [(i, "blorkan you" if i % 2 else "good day", "en", i % 2) for i in range(400)]
+    rows += [(1000 + i, "blorkan you", "xx", int(i % 10 == 0)) for i in range(200)]
+    docs = spark.createDataFrame([r[:3] for r in rows], "doc_id int, text string, lang string")
+    labels = spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id int, toxic int")
+    got = score_toxicity(docs, labels, per_class=20).groupBy("lang").agg(F.sum(F.col("is_toxic").cast("int")).alias("n")).collect()
+    assert {r["lang"]: r["n"] for r in got} == {"en": 200, "xx": 0}
+
+
 def test_threshold_separates_the_labels():
     import numpy as np
     assert best_threshold(np.array([0.1, 0.2, 0.3, 0.9]), np.array([0, 0, 1, 1]), np.ones(4)) == 0.25
