@@ -11,12 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from passcast.llm.collocations import mine_phrases
 from passcast.llm.decontamination import contained_items
 from passcast.llm.html_text import extract_main_text
 from passcast.llm.licenses import scan_licenses
 from passcast.llm.line_dedup import without_repeated_lines
 from passcast.llm.ngram_join import near_duplicates
 from passcast.llm.packing import pack_documents
+from passcast.llm.quality import score_quality
 from passcast.llm.token_counts import count_tokens, read_pieces
 from passcast.llm.toxicity import score_toxicity
 from passcast.llm.vector_search import top_k
@@ -54,6 +56,20 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"), "is_toxic")
 
 
+def phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of every language whose words are most tied together."""
+    return mine_phrases(InputTables(spark, tables_dir).read("documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality score of every document, learned from documents outside a fourth that is held out."""
+    tables = InputTables(spark, tables_dir)
+    aside = lambda doc_id: F.crc32(doc_id.cast("string")) % 4 == 2
+    scored = score_quality(tables.read("documents"), tables.read("labels"), learn_from=lambda i: ~aside(i))
+    return scored.select("doc_id", aside(F.col("doc_id")).alias("held_out"), F.col("quality_score").alias("score"),
+                         (F.col("quality_score") >= 0.7).cast("int").alias("predicted"))
+
+
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pieces of all documents packed into training sequences, with a checksum of their token ids."""
     pieces = pack_documents(InputTables(spark, tables_dir).read("documents"),
