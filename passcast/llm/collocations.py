@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 LONGEST = 4
 BREAK = "\n"
-BYTES_AT_ONCE = 8 << 20
+BYTES_AT_ONCE = 2 << 20
 FILTER_BITS = 26  # of the number of bits that mark frequent pairs: 8 MB, whatever the input
 SALTS = 16
 _COUNTED = "lang string, phrase string, count bigint"

@@ -32,7 +32,7 @@ def phrases_of_all_texts(rows, least, top):
     return sorted(out)
 
 
-@pytest.mark.parametrize("size", [1, 8 << 20])
+@pytest.mark.parametrize("size", [1, 2 << 20])
 def test_equals_counts_of_all_phrases(spark, monkeypatch, size):
     monkeypatch.setattr(collocations, "BYTES_AT_ONCE", size)
     draw = random.Random(4)
