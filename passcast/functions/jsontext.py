@@ -18,6 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+JSON_SPACE = " \t\r\n"
 
 # Executors may not have this package installed: ship the functions of this
 # module with the task instead of importing them by name.
@@ -36,7 +37,7 @@ def is_json_object(text) -> Column:
 
 def is_one_object(text: Column) -> Column:
     """Whether the text begins like an object and holds nothing besides one value; NULL if it is no JSON."""
-    return F.ltrim(text).startswith("{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+    return F.ltrim(text, F.lit(JSON_SPACE)).startswith("{") & (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
 
 
 def _as_json_record(line):

@@ -208,21 +208,30 @@ def coverage_set_diff(city_list: DataFrame, loaded: DataFrame, feeds=("passes",
 LONG_INTEGER = r"^DECIMAL\((19|[23]\d),0\)$"
 
 
+def _last_of_each_key(fields):
+    """A parsed JSON object with one entry for each key that it repeats, the last."""
+    names = F.map_keys(fields)
+    last = lambda entry, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), entry["key"])
+    return F.map_from_entries(F.filter(F.map_entries(fields), last))
+
+
 def json_type_drift(valid: DataFrame, feed: str) -> DataFrame:
     """Observed JSON value types per element field of ``passes`` or ``hourly``.
 
     Bodies are parsed into VARIANT values inside the JVM; ``schema_of_variant``
     tells integers (no fraction or exponent) from other numbers.  A body that
-    is no VARIANT, for a repeated key or its size, is read element by element.
+    is no VARIANT, for a repeated key or its size, is read element by element;
+    of a key that an element repeats, the last value counts.
     """
     array_field = "passes" if feed == "passes" else "hourly"
     bodies = valid.select("response_id", "body").dropDuplicates(["response_id"])
     v = F.try_parse_json("body")
+    fields_of = "map<string,variant>"
+    whole = F.transform(F.try_variant_get(v, f"$.{array_field}", "array<variant>"), lambda e: F.try_variant_get(e, "$", fields_of))
     one_by_one = F.transform(F.from_json("body", f"struct<`{array_field}`: array<string>>").getField(array_field),
-                             lambda e: F.try_parse_json(e))
-    elements = bodies.select(F.explode(F.when(v.isNotNull(), F.try_variant_get(
-        v, f"$.{array_field}", "array<variant>")).otherwise(one_by_one)).alias("e"))
-    fields = elements.select(F.explode(F.try_variant_get("e", "$", "map<string,variant>")).alias("field", "value"))
+                             lambda e: _last_of_each_key(F.from_json(e, fields_of)))
+    elements = bodies.select(F.explode(F.when(v.isNotNull(), whole).otherwise(one_by_one)).alias("e"))
+    fields = elements.select(F.explode("e").alias("field", "value"))
     t = F.schema_of_variant("value")
     json_type = (
         F.when(F.col("value").isNull() | (t == "VOID"), F.lit("null"))

@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from passcast.functions.jsontext import is_json_object
 from passcast.functions.timefmt import local_datetime_text
 from passcast.operators import logs, reports
-from passcast.operators.flatten import weather_flatten
+from passcast.operators.flatten import passes_flatten, weather_flatten
 from passcast.operators.responses import valid_responses, with_validity
 from passcast.sinks.landing import landed_objects
 from passcast.sources.landed import passes_scan, with_records
+from passcast.sources.messages import decode, deliveries
 
 
 @pytest.mark.parametrize("text,expected", [
     ('{"a": 1}', True), (' {"a": {"b": [1]}} ', True), ("{}", True), ("{'a': 1}", False), ('{"a": 1} trailing', False),
     ('{"a": 1}}', False), ('{"a": 1}, {"a": 2}', False), ('[{"a": 1}]', False), ("1", False), ("", False), (None, False),
-    ('{"a": 1', False)])
+    ('{"a": 1', False), ('\n{"a": 1}\n', True), ('\t\r\n {"a": 1}', True), ('\u00a0{"a": 1}', False)])
 def test_only_one_whole_object_is_json(spark, text, expected):
     df = spark.createDataFrame([(text,)], "t string")
     assert df.select(is_json_object("t")).first()[0] is expected
@@ -32,6 +33,15 @@ def test_reasons_of_bodies_that_are_not_strict_json(spark):
     assert got == {0: None, 1: "unparseable", 2: "unparseable", 3: "unparseable", 4: "unparseable"}
 
 
+def test_bodies_may_begin_with_any_json_space(spark):
+    df = spark.createDataFrame([response(i, space + pass_body()) for i, space in enumerate(["\n", "\r\n", "\t", "  "])], RESPONSE_DDL)
+    assert passes_flatten(valid_responses(df, "passes")).count() == 4
+    record = [("m", '\r\n{"city": "A"}', "1", "0")]
+    batch = spark.createDataFrame([(1, "passes", None, record)], "batch_id long, queue string, received_at timestamp, records "
+                                  "array<struct<message_id: string, body: string, receive_count: string, sent_timestamp: string>>")
+    assert [(r["decodable"], r["city"]) for r in decode(deliveries(batch)).collect()] == [(True, "A")]
+
+
 def test_first_condition_of_a_mixed_list_and_text_in_number_fields(spark):
     mixed = {**GOLDEN_HOUR, "weather": [*GOLDEN_HOUR["weather"], "odd"], "temp": "NaN"}
     df = spark.createDataFrame([response(1, weather_body([mixed, GOLDEN_HOUR]))], RESPONSE_DDL)
@@ -62,6 +72,9 @@ def test_types_of_bodies_with_repeated_keys_and_large_integers(spark):
     df = spark.createDataFrame([response(1, body)], RESPONSE_DDL)
     got = {(r["field"], r["json_type"]) for r in reports.json_type_drift(df, "passes").collect()}
     assert got == {("mag", "integer"), ("maxEl", "number")}
+    body = '{"info": {}, "passes": [{"mag": 1.5, "duration": 3, "mag": 1}, {"mag": "x"}, {}]}'
+    rows = reports.json_type_drift(spark.createDataFrame([response(1, body)], RESPONSE_DDL), "passes").collect()
+    assert {tuple(r)[1:] for r in rows} == {("mag", "integer", 1), ("mag", "string", 1), ("duration", "integer", 1)}
 
 
 def test_landed_objects_without_a_key_stay_apart(spark):
