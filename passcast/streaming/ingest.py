@@ -3,18 +3,18 @@
 Each micro-batch of received batches is processed in ``foreachBatch``:
 
 1. the deliveries are decoded and logged;
-2. the provider's answer to each delivery is logged durably, partitioned by
-   run date, before anything is transformed;
-3. every run date touched by the batch is rewritten from the whole response
-   log: the latest valid response per landing key wins, so a later answer
-   replaces all rows of an earlier one, and replaying a batch rewrites the
-   same content;
-4. the dead-letter status of the batch's messages is recomputed over every
-   delivery seen so far.
-
-All writes of a batch go to folders keyed by its id and the day rewrites are
-idempotent, so the checkpoint commits a batch only after its data is written
-and a restart resumes without loss or duplication.
+2. the provider's answer to each delivery is logged durably before anything
+   is transformed; a replayed batch uses the answers that it finds logged;
+3. the batch's own responses are compared with the winners so far
+   (``ResponseVersions``), and only run dates on which another response wins
+   now are rewritten, from rows that are already flattened.
+
+The latest valid response per landing key wins, so a later answer replaces all
+rows of an earlier one.  All writes of a batch go to folders keyed by its id
+and the day rewrites are idempotent, so the checkpoint commits a batch only
+after its data is written and a restart resumes without loss or duplication.
+Dead letters follow from the logged deliveries and the index of valid
+responses; they are written when the stream has caught up.
 
 ``answers`` maps deliveries to provider responses; in production it is the
 fetch operator's output, and a response log can stand in for it.
@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from passcast.operators.queue import dead_letter_reasons
-from passcast.operators.responses import valid_responses
-from passcast.sinks.loads import load_feed_days
 from passcast.sinks.warehouse import Warehouse
 from passcast.sources.messages import decode, deliveries
-from passcast.streaming.common import latest_versions, read_arrivals, run_to_end, write_batch
+from passcast.streaming.common import exists, read_arrivals, run_to_end, write_batch
 from passcast.streaming.progress import RESPONSE_SCHEMA
+from passcast.streaming.versions import ResponseVersions
 
 QUEUE_BATCH_SCHEMA = T.StructType([
     T.StructField("batch_id", T.LongType()),
@@ -47,17 +46,13 @@ QUEUE_BATCH_SCHEMA = T.StructType([
 ])
 
 
-STATUS_SCHEMA = T.StructType([
+DELIVERY_SCHEMA = T.StructType([
     T.StructField("queue", T.StringType()),
     T.StructField("message_id", T.StringType()),
-    T.StructField("receives", T.IntegerType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("batch", T.LongType()),
+    T.StructField("receive_count", T.IntegerType()),
+    T.StructField("decodable", T.BooleanType()),
 ])
 
-# The response log: provider answers with run_date as the folder partition.
-LOG_SCHEMA = T.StructType(list(RESPONSE_SCHEMA.fields))
-
 
 def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
                       answers: Callable[[DataFrame], DataFrame], wh: Warehouse, out: str, checkpoint: str,
@@ -69,34 +64,31 @@ def run_ingest_stream(spark: SparkSession, feed: str, arrivals: str,
     batches = read_arrivals(spark, arrivals, QUEUE_BATCH_SCHEMA, files_per_batch).where(F.col("queue") == feed)
     wh.ensure_table(feed)
 
+    versions = ResponseVersions(spark, feed, f"{out}/versions")
+
     def sink(batch: DataFrame, batch_id: int) -> None:
         delivered = decode(deliveries(batch))
         write_batch(delivered, f"{out}/deliveries", batch_id)
         logged = f"{out}/responses/batch={batch_id}"
-        answers(delivered).write.mode("overwrite").partitionBy("run_date").parquet(logged)
-        days = [r[0] for r in spark.read.schema(LOG_SCHEMA).parquet(logged).select("run_date").distinct().collect()]
-        log = response_log(spark, out)
-        touched = sorted(d for d in days if d is not None)
-        if touched:
-            load_feed_days(spark, log, feed, touched, wh)
-        seen = spark.read.parquet(f"{out}/deliveries")
-        mine = delivered.select("message_id").distinct()
-        status = dead_letter_reasons(seen.join(mine, "message_id", "left_semi"),
-                                     valid_responses(log, feed, shape_only=True).select("message_id").distinct())
-        write_batch(status, f"{out}/message_status", batch_id)
+        if not exists(spark, f"{logged}/_SUCCESS"):
+            answers(delivered).write.mode("overwrite").parquet(logged)
+        changed = versions.add(spark.read.schema(RESPONSE_SCHEMA).parquet(logged), batch_id)
+        if changed:
+            wh.overwrite_days(feed, versions.current(changed), changed)
 
     run_to_end(batches.writeStream.option("checkpointLocation", checkpoint).foreachBatch(sink))
+    if exists(spark, f"{out}/deliveries"):
+        dead_letter_status(spark, feed, out).write.mode("overwrite").parquet(f"{out}/dead_letters")
     return spark.table(wh.table(feed))
 
 
-def response_log(spark: SparkSession, out: str) -> DataFrame:
-    """Every logged provider answer (copies across batches are identical rows)."""
-    log = spark.read.schema(T.StructType(LOG_SCHEMA.fields + [T.StructField("batch", T.LongType())])).parquet(f"{out}/responses")
-    return log.drop("batch")
+def dead_letter_status(spark: SparkSession, feed: str, out: str) -> DataFrame:
+    """Messages that cannot be processed, from everything delivered and answered so far."""
+    delivered = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{out}/deliveries")
+    answered = ResponseVersions(spark, feed, f"{out}/versions").read("index").select("message_id")
+    return dead_letter_reasons(delivered, answered).where(F.col("reason").isNotNull())
 
 
 def dead_letters(spark: SparkSession, out: str) -> DataFrame:
-    """Current dead-lettered messages of the stream with their reason."""
-    status = spark.read.schema(STATUS_SCHEMA).parquet(f"{out}/message_status")
-    cur = latest_versions(spark, status, ["queue", "message_id"])
-    return cur.where(F.col("reason").isNotNull()).select("queue", "message_id", "receives", "reason")
+    """Dead-lettered messages of the stream with their reason, as of its last run."""
+    return spark.read.schema("queue string, message_id string, receives int, reason string").parquet(f"{out}/dead_letters")

@@ -8,6 +8,7 @@ from passcast.operators import feeds
 from passcast.sinks.warehouse import Warehouse
 from passcast.streaming import ingest
 from passcast.streaming.ingest import QUEUE_BATCH_SCHEMA
+from passcast.streaming.versions import ResponseVersions
 
 from builders import GOLDEN_PASS, PERTH, frame, pass_body, response
 
@@ -59,3 +60,38 @@ def test_ingest_stream_restarts_and_keeps_the_latest_answer(spark, scratch):
     assert rows.where(F.col("city") == "Perth").count() == 1
     dead = {(r["message_id"], r["reason"]) for r in ingest.dead_letters(spark, out).collect()}
     assert dead == {("c", "no_valid_response")}
+
+
+def test_many_small_batches_equal_the_daily_loads_and_leave_unchanged_days(spark, scratch, monkeypatch):
+    arrivals = os.path.join(scratch, "arrivals")
+    os.makedirs(arrivals)
+    days = [D, D + dt.timedelta(days=1)]
+    at = lambda minute: dt.datetime(2022, 12, 26, 17, minute)
+    log = frame(spark, [
+        response(1, "no json", run_date=days[0], fetched=at(1), message="a"),
+        response(2, pass_body([GOLDEN_PASS] * 3), run_date=days[0], fetched=at(2), message="b"),
+        response(3, pass_body(), run_date=days[1], fetched=at(3), place=OTHER, message="c"),
+        response(4, pass_body([GOLDEN_PASS] * 2), run_date=days[0], fetched=at(1), message="d"),
+        response(5, pass_body([]), run_date=days[1], fetched=at(9), place=OTHER, message="e"),
+    ])
+    rewritten = []
+    keep = Warehouse.overwrite_days
+    monkeypatch.setattr(Warehouse, "overwrite_days", lambda wh, name, rows, days=(): (rewritten.append(list(days)), keep(wh, name, rows, days))[1])
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    for minute, message in enumerate("abcdbe"):  # "d" is older than "b"; "b" comes twice
+        _write_batch(spark, arrivals, f"f{minute}", minute, [_message(message, PERTH)], minute)
+        rows = ingest.run_ingest_stream(spark, "passes", arrivals, lambda d: log.join(d.select("message_id"), "message_id", "left_semi"),
+                                        wh, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    want = feeds.pass_feed_rows(log).select(*feeds.PASSES_COLUMNS)
+    assert sorted(map(str, rows.select(*feeds.PASSES_COLUMNS).collect())) == sorted(map(str, want.collect()))
+    assert rewritten == [[days[0]], [days[1]], [days[1]]]
+
+
+def test_replaying_a_batch_changes_nothing(spark, scratch):
+    log = frame(spark, [response(1, pass_body(), run_date=D), response(2, pass_body([GOLDEN_PASS] * 2), run_date=D, place=OTHER)])
+    versions = ResponseVersions(spark, "passes", os.path.join(scratch, "versions"))
+    first = frame(spark, [response(7, pass_body([]), run_date=D, fetched=dt.datetime(2022, 12, 26, 8))])
+    assert versions.add(first, 0) == [D]
+    assert versions.add(log, 1) == versions.add(log, 1) == [D] and versions.add(log, 2) == []
+    assert {(r["response_id"], r["replaced_id"]) for r in versions.changes(1).collect()} == {(1, 7), (2, None)}
+    assert versions.current([D]).count() == 3
