@@ -6,7 +6,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passcast.operators import feeds, join, reports
+from passcast.operators import feeds, join, outlook, reports
 from passcast.operators.flatten import passes_flatten
 from passcast.operators.responses import latest_with_superseded, valid_responses
 from passcast.sources.tables import InputTables
@@ -156,3 +156,14 @@ FROM c WHERE CAST(timezone('UTC', fetched_at) AS DATE) > run_date
 def pass_visibility_local_hour(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
     """Passes of a run date per country and local clock hour in which they become visible."""
     return reports.pass_visibility_local_hour(_final(spark, tables_dir, run_date))
+
+
+def pass_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every predicted pass once, from its latest run date, with the newest forecast for its start hour."""
+    t = InputTables(spark, tables_dir)
+    return outlook.pass_outlook(feeds.pass_feed_rows(t.read(LOGS["passes"])), feeds.weather_feed_rows(t.read(LOGS["weather"])))
+
+
+def period_pass_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passes and the cloud cover forecast for them per week and month, country and region."""
+    return outlook.period_pass_report(pass_outlook(spark, tables_dir))

@@ -96,3 +96,29 @@ SELECT country, CAST(substr(start_time, 1, 2) AS INTEGER) AS local_hour, count(*
        count_if(clouds < 25)::BIGINT AS clear_passes, avg(clouds) AS mean_clouds
 FROM ({PASS_WEATHER_TABLE_SQL}) GROUP BY ALL
 """
+
+PASS_OUTLOOK_SQL = f"""
+WITH p AS (
+  SELECT city, region, country, startutc, run_date, max(maxel) AS maxel, max(mag) AS mag FROM ({PASS_ROWS})
+  WHERE city IS NOT NULL AND region IS NOT NULL AND country IS NOT NULL AND startutc IS NOT NULL
+  GROUP BY city, region, country, startutc, run_date
+  QUALIFY row_number() OVER (PARTITION BY city, region, country, startutc ORDER BY run_date DESC) = 1
+), w AS (
+  SELECT city, region, country, floor(dt / 3600) AS hour, run_date, max(temp) AS temp, max(clouds) AS clouds, max(main) AS main
+  FROM ({WEATHER_ROWS}) GROUP BY city, region, country, floor(dt / 3600), run_date
+  QUALIFY row_number() OVER (PARTITION BY city, region, country, floor(dt / 3600) ORDER BY run_date DESC) = 1
+)
+SELECT p.city, p.region, p.country, p.startutc, p.run_date AS pass_run_date, p.maxel, p.mag,
+       w.run_date AS forecast_run_date, w.temp, w.clouds, w.main
+FROM p LEFT JOIN w ON p.city = w.city AND p.region = w.region AND p.country = w.country AND floor(p.startutc / 3600) = w.hour
+"""
+
+PERIOD_PASS_REPORT_SQL = f"""
+WITH o AS (
+  SELECT *, DATE '1970-01-01' + floor(startutc / 86400)::INTEGER AS d FROM ({PASS_OUTLOOK_SQL})
+  WHERE startutc BETWEEN -62135596800 AND 253402300799
+)
+SELECT period, date_trunc(period, d)::DATE AS period_start, country, region, count(*)::BIGINT AS passes,
+       count(DISTINCT city)::BIGINT AS locations, count(forecast_run_date)::BIGINT AS forecast_passes, avg(clouds) AS mean_clouds
+FROM o, (VALUES ('week'), ('month')) t(period) GROUP BY ALL
+"""

@@ -11,7 +11,8 @@ CASES = [(checks, checks_sql, n) for n in [
     "passes_null_check", "weather_null_check"]] + [(reports, reports_sql, n) for n in [
         "fetch_health_daily", "pass_count_consistency", "weather_condition_gaps", "coordinate_drift",
         "repeated_pass_fetches", "forecast_horizon_coverage", "forecast_revision_drift",
-        "condition_at_pass_summary", "best_pass_per_location", "pass_visibility_local_hour"]]
+        "condition_at_pass_summary", "best_pass_per_location", "pass_visibility_local_hour",
+        "pass_outlook", "period_pass_report"]]
 
 
 @pytest.mark.parametrize("module,sql_module,name", CASES, ids=[c[2] for c in CASES])
