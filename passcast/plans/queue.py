@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passcast.operators import queue
+from passcast.operators import queue, quota
 from passcast.session import job_root
 from passcast.sources import landed, locations, messages
 from passcast.sources.tables import InputTables
@@ -62,6 +62,23 @@ def coordinate_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return locations.coordinate_cast(InputTables(spark, tables_dir).read("city_list"))
 
 
+def fetch_quota_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The period in which the provider call of every received message fits the provider's quota."""
+    return quota.quota_plan(InputTables(spark, tables_dir).read("queue_batches"))
+
+
+FETCH_QUOTA_PLAN_SQL = """
+WITH d AS (SELECT queue, batch_id, received_at, unnest(records) AS r, generate_subscripts(records, 1) AS record_no FROM queue_batches),
+q AS (SELECT *, CASE queue WHEN 'passes' THEN 3600 ELSE 86400 END::BIGINT AS seconds FROM d
+      WHERE queue IN ('passes', 'weather') AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'),
+n AS (SELECT *, floor(epoch_us(received_at) / (seconds * 1000000))::BIGINT AS period,
+             row_number() OVER (PARTITION BY queue ORDER BY received_at, batch_id, record_no) - 1 AS i FROM q),
+c AS (SELECT *, (i + max(period * 1000 - i) OVER (PARTITION BY queue ORDER BY i)) // 1000 AS called FROM n)
+SELECT queue, batch_id, record_no::INTEGER AS record_no, r.message_id AS message_id,
+       make_timestamp(called * seconds * 1000000) AS call_period, (called - period)::BIGINT AS periods_waited
+FROM c
+"""
+
 QUEUE_DELIVERY_LAG_SQL = """
 WITH d AS (SELECT queue, received_at, unnest(records) AS r FROM queue_batches),
 l AS (SELECT queue, CAST(timezone('UTC', received_at) AS DATE) AS receive_date,

@@ -10,7 +10,7 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -29,6 +29,14 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def checkpointed(frame: DataFrame) -> DataFrame:
+    """The rows as stored in the shared folder, without their lineage."""
+    context = frame.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_root(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def job_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     """A stable folder for one job over one folder of input tables.
 
