@@ -32,13 +32,13 @@ def is_failure(basis_col="basis") -> F.Column:
     return F.when(F.col(basis_col) == "keyword", keyword).when(F.col(basis_col) == "native", native).otherwise(False)
 
 
-def rule_lines(job_logs: DataFrame, alarm_rules: DataFrame) -> DataFrame:
-    """Lines of sources that have an alarm rule, with window bounds and a failure flag."""
+def rule_lines(job_logs: DataFrame, alarm_rules: DataFrame, keep=()) -> DataFrame:
+    """Lines of sources that have an alarm rule, with window bounds, a failure flag and the ``keep`` columns."""
     rules = alarm_rules.select("source", "basis", "period_seconds", "threshold")
-    lines = job_logs.select("line_id", "source", "logged_at", "message", "outcome").join(rules, "source")
+    lines = job_logs.select(*{"line_id", "source", "logged_at", "message", "outcome", *keep}).join(rules, "source")
     start = aligned_window_start("logged_at", "period_seconds")
     return lines.select(
-        "line_id", "source", "logged_at", "threshold", "period_seconds",
+        "line_id", "source", "logged_at", *keep, "threshold", "period_seconds",
         start.alias("window_start"),
         is_failure().alias("failed"),
     )
@@ -83,6 +83,32 @@ def alarm_state_changes(windows: DataFrame) -> DataFrame:
     return s.where(changed).select("source", "window_start", "state", "previous_state")
 
 
+def alarm_incidents(job_logs: DataFrame, alarm_rules: DataFrame) -> DataFrame:
+    """Unbroken runs of windows in alarm, each with its extent and first failing line.
+
+    An incident ends at the source's next window with data, or is open (NULL).
+    Only failing lines are shuffled with their text, and of each incident every
+    task passes on one of them, so an incident that writes most lines is no
+    burden to a single task.
+    """
+    windows = failure_alarm_windows(job_logs, alarm_rules)
+    order = Window.partitionBy("source").orderBy("window_start")
+    begins = F.col("alarm") & ~F.coalesce(F.lag("alarm").over(order), F.lit(False))
+    numbered = windows.withColumns({"begins": begins, "next_start": F.lead("window_start").over(order)}).withColumn(
+        "incident", F.count_if("begins").over(order)).where("alarm")
+    extent = numbered.groupBy("source", "incident").agg(
+        F.min("window_start").alias("started_at"), F.max_by("next_start", "window_start").alias("ended_at"),
+        F.count(F.lit(1)).alias("alarm_windows"), F.sum("failures").alias("failures"))
+
+    failing = rule_lines(job_logs, alarm_rules, keep=["request_id", "message"]).where("failed")
+    placed = distinct_lines(failing).join(numbered.select("source", "window_start", "incident"), ["source", "window_start"])
+    by_request = placed.groupBy("source", "incident", "request_id").agg(F.min(F.struct("logged_at", "line_id", "message")).alias("first"))
+    lines = by_request.groupBy("source", "incident").agg(F.count("request_id").alias("invocations"), F.min("first").alias("first"))
+    return extent.join(lines, ["source", "incident"], "left").select(
+        "source", "started_at", "ended_at", "alarm_windows", "failures", F.coalesce("invocations", F.lit(0)).alias("invocations"),
+        F.col("first.line_id").alias("first_line_id"), F.col("first.message").alias("first_message"))
+
+
 def invocation_outcome_daily(job_logs: DataFrame) -> DataFrame:
     """Invocation reports per source and UTC day: reports, errors, timeouts, invocations."""
     lines = distinct_lines(job_logs.where(F.col("outcome").isNotNull()))

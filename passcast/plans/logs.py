@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from passcast.operators import logs
+from passcast.session import job_root
+from passcast.sinks.outbox import notify_once
 from passcast.sources.tables import InputTables
 
 
@@ -13,8 +15,19 @@ def failure_alarm_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def alarm_state_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Windows where a job function's alarm switches on or off."""
-    return logs.alarm_state_changes(failure_alarm_windows(spark, tables_dir))
+    """Windows where a job function's alarm switches on or off; each switch to alarm is notified once."""
+    changes = logs.alarm_state_changes(failure_alarm_windows(spark, tables_dir))
+    notify_once(changes.where("state = 'ALARM'"), ["source", "window_start"],
+                job_root(spark, tables_dir, "alarm_state_changes") + "/notifications")
+    return changes
+
+
+def alarm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failure incidents of the job functions, from their first window in alarm to the next without; each is notified once."""
+    t = InputTables(spark, tables_dir)
+    incidents = logs.alarm_incidents(t.read("job_logs"), t.read("alarm_rules"))
+    notify_once(incidents, ["source", "started_at"], job_root(spark, tables_dir, "alarm_incidents") + "/notifications")
+    return incidents
 
 
 def invocation_outcome_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,6 +63,28 @@ SELECT source, make_timestamp(ws) AS window_start,
 FROM flagged GROUP BY source, ws, period_seconds, threshold
 """
 
+ALARM_INCIDENTS_SQL = f"""
+WITH w AS (
+  SELECT *, lead(window_start) OVER o AS next_start, alarm AND NOT coalesce(lag(alarm) OVER o, false) AS begins
+  FROM ({FAILURE_ALARM_WINDOWS_SQL}) WINDOW o AS (PARTITION BY source ORDER BY window_start)
+), n AS (
+  SELECT *, count_if(begins) OVER (PARTITION BY source ORDER BY window_start) AS incident FROM w
+), i AS (
+  SELECT source, incident, min(window_start) AS started_at, max(window_end) AS last_end,
+         CASE WHEN bool_or(next_start IS NULL) THEN NULL ELSE max(next_start) END AS ended_at,
+         count(*)::BIGINT AS alarm_windows, sum(failures)::BIGINT AS failures
+  FROM n WHERE alarm GROUP BY source, incident
+), l AS (
+  SELECT DISTINCT ON (line_id) l.*, epoch_us(logged_at) AS us FROM job_logs l JOIN alarm_rules r ON l.source = r.source
+  WHERE CASE basis WHEN 'keyword' THEN regexp_matches(message, 'FAIL|Fail|fail|ERROR|Error|error')
+                   WHEN 'native' THEN outcome IN ('error', 'timeout') END
+)
+SELECT i.source, started_at, ended_at, alarm_windows, failures, count(DISTINCT request_id)::BIGINT AS invocations,
+       first(line_id ORDER BY logged_at, line_id) AS first_line_id, first(message ORDER BY logged_at, line_id) AS first_message
+FROM i LEFT JOIN l ON i.source = l.source AND us >= epoch_us(started_at) AND us < epoch_us(last_end)
+GROUP BY i.source, started_at, ended_at, alarm_windows, failures
+"""
+
 INVOCATION_OUTCOME_DAILY_SQL = """
 WITH lines AS (SELECT DISTINCT ON (line_id) * FROM job_logs WHERE outcome IS NOT NULL)
 SELECT source, CAST(timezone('UTC', logged_at) AS DATE) AS log_date,

@@ -20,12 +20,6 @@ def write_batch(df: DataFrame, folder: str, batch_id: int) -> str:
     return path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists in the store that holds it."""
-    found = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found)
-
-
 def latest_versions(spark: SparkSession, log, keys: list[str]) -> DataFrame:
     """Current rows of an update log (a folder or a DataFrame with ``batch``):
     per key, the row of the greatest batch."""

@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 from passcast.operators.queue import dead_letter_reasons
 from passcast.sinks.warehouse import Warehouse
 from passcast.sources.messages import decode, deliveries
-from passcast.streaming.common import exists, read_arrivals, run_to_end, write_batch
+from passcast.session import exists
+from passcast.streaming.common import read_arrivals, run_to_end, write_batch
 from passcast.streaming.progress import RESPONSE_SCHEMA
 from passcast.streaming.versions import ResponseVersions
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from passcast import schemas as S
 from passcast.operators import feeds
 from passcast.operators.responses import LANDING_KEY, valid_responses
-from passcast.streaming.common import exists
+from passcast.session import exists
 
 _KEY = [T.StructField(c, T.StringType()) for c in LANDING_KEY]
 _PLACED = [T.StructField("run_date", T.DateType()), T.StructField("batch", T.LongType())]

@@ -1,6 +1,8 @@
 import datetime as dt
 
 from passcast.operators import logs
+from passcast.sinks.outbox import notify_once
+from passcast.streaming import alarms
 
 LOG_DDL = ("line_id bigint, source string, request_id string, logged_at timestamp, ingested_at timestamp, "
            "message string, outcome string")
@@ -44,3 +46,34 @@ def test_runaway_top_k_with_ties(spark):
     df = spark.createDataFrame(rows, LOG_DDL)
     got = [(r["rank"], r["request_id"], r["lines"], r["sources"]) for r in logs.runaway_invocations(df, 3).collect()]
     assert got == [(1, "r0", 3, 1), (2, "r1", 3, 1), (3, "r2", 3, 1)]
+
+
+def test_incidents_span_neighbouring_windows_with_data(spark):
+    # Log lines below are made up for the test.
+    lines = spark.createDataFrame([
+        (9, "q", None, _t(0, 1), _t(0, 2), "error z", None), (2, "q", "r1", _t(0, 1), _t(0, 3), "error a", None),
+        (2, "q", "r1", _t(0, 1), _t(0, 3), "error a", None), (3, "q", "r1", _t(21), _t(21), "Error b", None),
+        (4, "q", "r2", _t(30), _t(30), "fine", None), (5, "q", "r2", _t(40), _t(40), "fail", None),
+        (6, "f", "r3", _t(1), _t(1), "error", "ok"),
+    ], LOG_DDL)
+    rules = spark.createDataFrame([("q", "keyword", 300, 1), ("f", "native", 300, 0)], RULES_DDL)
+    got = {(r["source"], r["started_at"].minute): (r["ended_at"] and r["ended_at"].minute, *tuple(r)[3:])
+           for r in logs.alarm_incidents(lines, rules).collect()}
+    assert got == {("q", 0): (30, 2, 3, 1, 2, "error a"), ("q", 40): (None, 1, 1, 1, 5, "fail"), ("f", 0): (None, 1, 0, 0, None, None)}
+
+
+def test_each_key_is_notified_once(spark, scratch):
+    rows = lambda *keys: spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "source string, n int")
+    folder = f"{scratch}/notifications"
+    assert notify_once(rows("a", "b", "b"), ["source"], folder).count() == 2
+    assert notify_once(rows("c", "a"), ["source"], folder).count() == notify_once(rows("a", "c"), ["source"], folder).count() == 3
+
+
+def test_a_window_in_alarm_alerts_once_across_batches_and_restarts(spark, scratch):
+    rules = spark.createDataFrame([("q", "keyword", 300, 1)], RULES_DDL)
+    for number in range(3):
+        line = spark.createDataFrame([(number, "q", "r", _t(number), _t(number), "made-up error", None)], LOG_DDL)
+        line.coalesce(1).write.mode("append").parquet(f"{scratch}/lines")
+        windows = alarms.run_failure_alarm_stream(spark, f"{scratch}/lines", rules, f"{scratch}/out", f"{scratch}/checkpoint")
+        assert [r["failures"] for r in windows.collect()] == [number + 1]
+        assert [r["alert_batch"] for r in alarms.alerts(spark, f"{scratch}/out").collect()] == [0]
