@@ -16,17 +16,17 @@ from passcast.llm.groups import join_few, saved
 WIDTH = 5
 
 
-def word_runs(text: Column, width: int = WIDTH) -> Column:
-    """Hashes of all runs of ``width`` words; a shorter text is one run, an empty one has none.
+def word_runs(text: Column, widths: list[int]) -> Column:
+    """Hashes of all runs of so many words, for each width.
 
     Words are runs of letters and digits, whatever their case.
     """
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.transform(F.array(words), lambda w: F.when(F.size(w) >= width, F.transform(
+    runs = lambda w, width: F.when(F.size(w) >= width, F.transform(
         F.sequence(F.lit(0), F.greatest(F.size(w) - width, F.lit(0))),
-        lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width)))))
-        .when(F.size(w) > 0, F.array(F.xxhash64(F.concat_ws(" ", w))))
-        .otherwise(F.array().cast("array<bigint>")))[0]
+        lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(width))))).otherwise(F.array().cast("array<bigint>"))
+    # The one-element array makes Spark split the text once.
+    return F.transform(F.array(words), lambda w: F.concat(*(runs(w, width) for width in widths)))[0]
 
 
 def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -40,25 +40,28 @@ def contained_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", t
 
     No pair at the threshold is missed: an item of n runs lacks at most
     (1 - threshold) * n of them, so its sketch of one value more always meets
-    the document.  Items shorter than ``width`` words match only documents
-    that consist of just these words.  Null, empty and wordless texts, and
+    the document.  An item shorter than ``width`` words is one run of its own
+    length, and is looked up among the documents' runs of that length.  Null, empty and wordless texts, and
     rows without an id, are in no pair.  Repeated rows count once; an id with
     several texts counts with the best of each.  Other columns play no part.
     """
-    runs = saved(items.select(F.col(item_col).alias("item"),
-                              F.array_sort(F.array_distinct(word_runs(F.col(item_text_col), width))).alias("runs"))
-                 .where("item is not null and size(runs) > 0").distinct())
+    text = F.col(item_text_col)
+    own = F.coalesce(*(F.when(F.size(word_runs(text, [w])) > 0, w) for w in range(width, 0, -1)))
+    sized = items.where(F.col(item_col).isNotNull()).select(F.col(item_col).alias("item"), text.alias("text"), own.alias("width"))
+    runs = F.coalesce(*(F.when(F.col("width") == w, word_runs(F.col("text"), [w])) for w in range(1, width + 1)))
+    runs = saved(sized.where("width is not null").select("item", "width", F.array_sort(F.array_distinct(runs)).alias("runs")).distinct())
+    widths = sorted(r[0] for r in runs.select("width").distinct().collect()) or [width]
     size_class = F.pow(2, F.ceil(F.log2(F.size("runs"))))
     sketch_size = F.least(F.floor((1 - threshold) * size_class + 1e-9).cast("int") + 1, F.size("runs"))
     sketches = saved(runs.select("item", F.explode(F.slice("runs", F.lit(1), sketch_size)).alias("run"))
                      .groupBy("run").agg(F.collect_set("item").alias("items")))
 
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    met = join_few(slim.select("id", F.explode(word_runs(F.col("text"), width)).alias("run")), sketches, "run")
+    met = join_few(slim.select("id", F.explode(word_runs(F.col("text"), widths)).alias("run")), sketches, "run")
     pairs = met.select("id", F.explode("items").alias("item")).distinct()
     asked = saved(pairs.groupBy("id").agg(F.collect_set("item").alias("items")))
 
-    full = join_few(slim, asked, "id").select("id", "items", word_runs(F.col("text"), width).alias("held"))
+    full = join_few(slim, asked, "id").select("id", "items", word_runs(F.col("text"), widths).alias("held"))
     shared = F.size(F.array_intersect("runs", "held"))
     return (join_few(full.select("id", "held", F.explode("items").alias("item")), runs, "item")
             .select("id", "item", (shared / F.size("runs")).alias("containment"), F.size("runs").alias("n_runs"))

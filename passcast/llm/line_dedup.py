@@ -7,6 +7,7 @@ similarity, and each connected group keeps one occurrence.
 """
 
 import sys
+import uuid
 from itertools import chain, pairwise
 
 import numpy as np
@@ -17,10 +18,11 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passcast.llm.groups import (BLOCK_ROWS, components, in_batches, in_blocks, join_few, met_before, saved, shared_buckets,
+from passcast.llm.groups import (BLOCK_ROWS, components, in_batches, in_blocks, join_few, met_before, shared_buckets,
                                  sorted_groups)
 from passcast.llm.ngram_join import choose_bands
 from passcast.llm.words import few_rows, numbered_words, word_hashes
+from passcast.session import shared_root
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -29,6 +31,16 @@ MOST_BITS = 20
 SKETCH_BITS = 64
 
 
+HOT_SHARE = 1_000  # a line with more than this part of all occurrences is hot, so there are fewer hot lines than this
+
+
+def stored(frame: DataFrame) -> DataFrame:
+    """The rows, written compressed to the shared checkpoint folder, without their lineage."""
+    folder = f"{shared_root(frame.sparkSession)}/passcast/lines-{uuid.uuid4().hex}"
+    frame.write.option("compression", "zstd").parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def bands_for(similarity: float, recall: float) -> tuple[int, int]:
     """Bands and rows a band that find lines of this edit similarity with the target recall.
 
@@ -121,27 +133,27 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = slim.schema["id"].dataType.simpleString()
-    lines = saved(slim.mapInArrow(_line_hasher(*bands_for(similarity, recall)), f"id {kind}, line bigint, bits bigint, at int, again boolean, "
+    lines = stored(slim.mapInArrow(_line_hasher(*bands_for(similarity, recall)), f"id {kind}, line bigint, bits bigint, at int, again boolean, "
                                   "bands array<int>"))
     first = lines.where("not again")
-    distinct = saved(first.groupBy("line").agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"),
+    distinct = stored(first.groupBy("line").agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"),
                                                F.max("bits").alias("bits"), F.count(F.lit(1)).alias("n")))
 
     # How many lines a bucket holds is estimated from some of them; it only decides into how many parts it is cut.
     one_in = max(1, BLOCK_ROWS // 4)
     some = first.where(F.pmod(F.xxhash64(F.lit(3), "bits"), F.lit(one_in)) == 0)
-    crowded = saved(_in_buckets(some).distinct().groupBy("bucket").agg((F.count(F.lit(1)) * one_in).alias("n"))
+    crowded = stored(_in_buckets(some).distinct().groupBy("bucket").agg((F.count(F.lit(1)) * one_in).alias("n"))
                     .where(F.col("n") > BLOCK_ROWS).select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
     spread = _in_parts(_in_buckets(first.groupBy("bits").agg(F.min("bands").alias("bands"))), crowded, "bits")
     same_bits = distinct.groupBy("bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    near = saved(spread.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    near = stored(spread.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
                  .mapInArrow(_near_in_bits, "bits bigint, bucket bigint").distinct()
                  .unionByName(same_bits.select("bits", F.col("bits").alias("bucket"))))
-    met = saved(shared_buckets(join_few(distinct.select(F.col("line").alias("node"), "bits"), near, "bits")
+    met = stored(shared_buckets(join_few(distinct.select(F.col("line").alias("node"), "bits"), near, "bits")
                                .select("node", "bucket").distinct()))
-    wanted = saved(join_few(distinct.select(F.col("line").alias("node"), "id", "at", "bits"), met, "node"))
+    wanted = stored(join_few(distinct.select(F.col("line").alias("node"), "id", "at", "bits"), met, "node"))
     asked = wanted.groupBy("id").agg(F.collect_list(F.struct("node", "at")).alias("lines"))
-    texts = join_few(slim, saved(asked), "id").mapInArrow(_texts_of_lines, "node bigint, text string")
+    texts = join_few(slim, stored(asked), "id").mapInArrow(_texts_of_lines, "node bigint, text string")
     rows = join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
     keys = ["bucket", "first", "second"]
     alike = (in_blocks(rows, block_rows=BLOCK_ROWS).repartition(*keys).sortWithinPartitions(*keys)
@@ -151,13 +163,19 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     in_class = distinct.join(classes, distinct["line"] == classes["node"], "left")
     groups = in_class.select("line", "id", "n", F.coalesce("component", "line").alias("group"),
                              F.col("component").isNotNull().alias("fuzzy"))
-    chosen = saved(groups.where("fuzzy").groupBy("group").agg(F.min(F.struct("id", "line")).alias("kept")))
-    kept = (join_few(groups.where("fuzzy"), chosen, "group").select("line", "kept")
-            .unionByName(groups.where("not fuzzy and n > 1").select("line", F.struct("id", "line").alias("kept"))))
+    chosen = stored(groups.where("fuzzy").groupBy("group").agg(F.min(F.struct("id", "line")).alias("kept")))
+    kept = (join_few(groups.where("fuzzy"), chosen, "group").select(F.col("line").alias("same"), "kept", "n")
+            .unionByName(groups.where("not fuzzy and n > 1").select(F.col("line").alias("same"), F.struct("id", "line").alias("kept"), "n")))
+    # Occurrences of hot lines are joined where they are, so that no task gets all of them.
+    kept = stored(kept)
+    least = (kept.agg(F.sum("n")).first()[0] or 0) / HOT_SHARE
+    hot, others = F.broadcast(kept.where(F.col("n") > least)), kept.where(F.col("n") <= least)
+    once = lines.where("not again").select("id", "line", "at").join(hot.select("same", F.col("kept").alias("hot")), F.col("line") == F.col("same"), "left")
+    found = (once.where("hot is not null").select("id", "line", "at", F.col("hot").alias("kept"))
+             .unionByName(once.where("hot is null").drop("same", "hot").join(others, F.col("line") == F.col("same"))
+                          .select("id", "line", "at", "kept")))
     cut = (lines.where("again").select("id", "at")
-           .unionByName(lines.where("not again").join(kept.withColumnRenamed("line", "same"), F.col("line") == F.col("same"))
-                        .where((F.col("id") != F.col("kept.id")) | (F.col("line") != F.col("kept.line")))
-                        .select("id", "at"))
+           .unionByName(found.where((F.col("id") != F.col("kept.id")) | (F.col("line") != F.col("kept.line"))).select("id", "at"))
            .groupBy("id").agg(F.collect_set("at").alias("_cut")))
 
     cut = cut.withColumnRenamed("id", "_cut_id")

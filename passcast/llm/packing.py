@@ -7,7 +7,9 @@ keeps the counts of open windows at all levels small and even.
 
 import base64
 import os
+import re
 import sys
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEQUENCE_TOKENS = 1024
 END_OF_TEXT = "<|endoftext|>"
-#: How the byte-level vocabulary splits text before merging bytes.
+LONGEST_SPACE = 50_000  # the fast encoder overflows its stack on much longer white space
+LONG_SPACE = re.compile(rf"\s{{{LONGEST_SPACE}}}")
+# How the byte-level vocabulary splits text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
@@ -32,7 +36,14 @@ def byte_bpe(folder: str):
     encoding = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT, mergeable_ranks=ranks,
                                  special_tokens={END_OF_TEXT: len(ranks)})
 
+    @cache
+    def slow():
+        from tokenizers import Tokenizer
+        return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
     def encode(text: str) -> list[int]:
+        if len(text) >= LONGEST_SPACE and LONG_SPACE.search(text):
+            return slow().encode(text, add_special_tokens=False).ids
         if END_OF_TEXT in text:
             return encoding.encode(text, allowed_special={END_OF_TEXT})
         return encoding.encode_ordinary(text)

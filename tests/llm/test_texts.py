@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +47,30 @@ def test_short_lines_next_to_adverts_stay():
     assert main_text(page).split("\n\n") == ["Title", ("word " * 30).strip(), "The end."]
 
 
+WORDS = ("word " * 30).strip()
+
+
+@pytest.mark.parametrize("page,text", [
+    (f"<div class=post><h1>Title</h1><p>{WORDS}<p>{WORDS}<p>Short</div><div><article class=card><h3>Teaser</h3><p>Read on</article></div>",
+     ["Title", WORDS, WORDS, "Short"]),
+    (f"<header>Site</header><article><header><h1>Title</h1></header><p>{WORDS}</article>", ["Title", WORDS]),
+    (f"<main><h2 class='share-price'>Shares</h2><p>{WORDS}</p><div class='share-bar'>Share</div></main>", ["Shares", WORDS]),
+    (f"<div>Home</div><div>News</div><div>About</div><h1>Title</h1><p>{WORDS}</p><p>End</p><div>Imprint</div>", ["Title", WORDS, "End"]),
+    (f"<p>{WORDS}</p><ul><li>one<li>two<li>three<li>four</ul><p>{WORDS}</p><div class=ad>{WORDS * 5}</div>",
+     [WORDS, "one", "two", "three", "four", WORDS]),
+    (f"<ul><li><a href=/>{WORDS}</a><li><a href=/>{WORDS}</a></ul><h1>Title</h1><p>{WORDS}</p>", ["Title", WORDS]),
+])
+def test_article_lies_between_surge_and_dive(page, text):
+    assert main_text(page).split("\n\n") == text
+
+
+@pytest.mark.parametrize("part", ["<a", "<a ", "<a \"", "<div>", "<b><p>x", "<!-- ", "</div ", "<script", "< ", "<div class=ad>"])
+def test_time_grows_with_the_page(part):
+    started = time.process_time()
+    main_text(part * 50_000)
+    assert time.process_time() - started < 5
+
+
 @pytest.mark.parametrize("html", [None, "", "<", "<p", "<!--", "&", "</p></p>", "<script>x", "<a href=\"x>y", "<nav>only</nav>"])
 def test_broken_pages_do_not_fail(html):
     assert isinstance(main_text(html), str)
@@ -66,10 +91,29 @@ def test_contained_items(spark):
     df = spark.createDataFrame([(*d, "x") for d in docs], "doc_id bigint, text string, item string")
     got = {(r["doc_id"], r["item_id"]): round(r["containment"], 3) for r in contained_items(
         df, spark.createDataFrame(items, "item_id bigint, text string")).collect()}
-    assert got == {(10, 1): 1.0, (11, 1): round(10 / 11, 3), (13, 2): 1.0}
+    assert got == {(10, 1): 1.0, (11, 1): round(10 / 11, 3), (13, 2): 1.0, (14, 2): 1.0}
     assert contained_items(df.limit(0), spark.createDataFrame(items, "item_id bigint, text string")).count() == 0
 
 
+def test_contained_items_equal_a_search_of_all_pairs(spark):
+    draw = random.Random(5)
+    phrase = lambda n: " ".join(draw.choices("abcdefgh", k=n))
+    items = [(i, phrase(draw.choice([1, 2, 3, 4, 5, 6, 9, 30]))) for i in range(60)]
+    docs = [(i, " ".join([phrase(draw.randint(0, 20)), *draw.choice(items)[1].split()[draw.randint(0, 1):], phrase(draw.randint(0, 20))]))
+            for i in range(80)]
+    runs = lambda text, n: {tuple(text.split()[i:i + n]) for i in range(len(text.split()) - n + 1)}
+    want = {}
+    for item, wanted in items:
+        own = runs(wanted, min(5, len(wanted.split())))
+        for doc, text in docs:
+            share = len(own & runs(text, min(5, len(wanted.split())))) / len(own)
+            if share >= 0.8:
+                want[doc, item] = round(share, 9)
+    frame = lambda rows, name: spark.createDataFrame(rows, f"{name} bigint, text string")
+    got = contained_items(frame(docs, "doc_id"), frame(items, "item_id")).collect()
+    assert {(r["doc_id"], r["item_id"]): round(r["containment"], 9) for r in got} == want and len(got) == len(want) > 80
+
+
 def test_licence_places(spark):
     docs = [(1, "Released under the MIT License."), (2, "x GNU General Public License, version 3 and mit mit license"),
             (3, "mit der license"), (4, None), (5, ""), (None, "Apache\u00a0License apache--license"),
@@ -88,7 +132,7 @@ def test_packing_round_trip(spark):
 
     folder = os.environ["TOKENIZER_DIR"]
     rng = random.Random(2)
-    texts = [None, "", "a<|endoftext|>b", "Zwölf Boxkämpfer 12345 \n\n\t x" * 300,
+    texts = [None, "", "a<|endoftext|>b", "a" + " " * 1_000_000 + "b", "Zwölf Boxkämpfer 12345 \n\n\t x" * 300,
              *(" ".join(rng.choices(["one", "zwei", "trois", "cuatro", "5"], k=rng.randint(1, 900))) for _ in range(150))]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(2)
     pieces = pack_documents(df, folder).collect()
