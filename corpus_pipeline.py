@@ -32,19 +32,26 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """The documents with ``row_key``, which tells texts apart that share an id or have none; copies share it."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of every group of near duplicates; rows without an id stay."""
-    others = near_duplicates(docs).where("doc_id != class_id").select("doc_id").distinct()
-    repeated = docs.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
-    single = docs.join(others, "doc_id", "left_anti")
-    once = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return single.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    """One document of every group of near duplicates, and one of repeated rows."""
+    rows = keyed(docs)
+    others = near_duplicates(rows, "row_key").where("row_key != class_id").select("row_key").distinct()
+    left = rows.join(others, "row_key", "left_anti")
+    repeated = rows.groupBy("row_key").count().where("count > 1").select("row_key")
+    once = left.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return left.join(repeated, "row_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    leaks = contained_items(docs, InputTables(spark, tables_dir).read("benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = keyed(docs)
+    leaks = contained_items(rows, InputTables(spark, tables_dir).read("benchmark"), "row_key")
+    return rows.join(leaks.select("row_key").distinct(), "row_key", "left_anti").select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
