@@ -27,23 +27,28 @@ def iana_zones() -> tuple[str, ...]:
     return tuple(sorted(names | {"EST", "HST", "MST"}))
 
 
-def zone_is_known(zone) -> Column:
-    """True when the zone is an IANA name."""
-    zone = F.col(zone) if isinstance(zone, str) else zone
-    return F.coalesce(zone.isin(*iana_zones()), F.lit(False))
+def zone_is_known(zone: str) -> Column:
+    """True when the column ``zone`` holds an IANA name."""
+    # As SQL text, the 600 names take one call to the JVM instead of one each.
+    names = ", ".join(f"'{name}'" for name in iana_zones())
+    return F.expr(f"coalesce(`{zone}` IN ({names}), false)")
 
 
-def local_datetime_text(epoch, zone) -> Column:
-    """'YYYY-MM-DD HH:MM:SS' of an epoch-seconds instant on a clock in ``zone``.
+def known_zone(zone: str) -> Column:
+    """The zone in the column ``zone``, or NULL if it is no IANA name."""
+    return F.when(zone_is_known(zone), F.col(zone))
 
-    NULL when the epoch or zone is NULL or the zone is unknown.
-    """
+
+def clock_text(epoch, zone) -> Column:
+    """'YYYY-MM-DD HH:MM:SS' of an epoch-seconds instant on a clock in ``zone``, a ``known_zone``; NULL if either is."""
     epoch = F.col(epoch) if isinstance(epoch, str) else epoch
-    zone = F.col(zone) if isinstance(zone, str) else zone
-    utc_ntz = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-    instant = F.timestamp_add("SECOND", epoch, utc_ntz)
-    local = F.convert_timezone(F.lit("UTC"), zone, instant)
-    return F.when(zone_is_known(zone), local.cast("string"))
+    instant = F.timestamp_add("SECOND", epoch, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    return F.convert_timezone(F.lit("UTC"), F.col(zone) if isinstance(zone, str) else zone, instant).cast("string")
+
+
+def local_datetime_text(epoch, zone: str) -> Column:
+    """``clock_text`` in the zone that the column ``zone`` names; NULL if it is unknown."""
+    return clock_text(epoch, known_zone(zone))
 
 
 def local_date(text) -> Column:

@@ -32,10 +32,17 @@ def on_run_dates(responses: DataFrame, run_date=None, until=None, dates=None) ->
     return responses
 
 
-def winning(responses: DataFrame, feed: str) -> DataFrame:
-    """Winning valid responses per (run_date, landing key), parsed."""
+def winning(responses: DataFrame, feed: str, starts: tuple[int, int] | None = None) -> DataFrame:
+    """Winning valid responses per (run_date, landing key), parsed.
+
+    With ``starts`` only passes that start between two epochs are carried along.
+    """
     carry = ["response_id", "fetched_at", "country", "latitude", "longitude", "message_id", "parsed"]
-    return latest_valid(valid_responses(responses, feed), carry)
+    valid = valid_responses(responses, feed)
+    if starts is not None:
+        inside = F.filter("parsed.passes", lambda p: p["startUTC"].between(*starts))
+        valid = valid.withColumn("parsed", F.col("parsed").withField("passes", inside))
+    return latest_valid(valid, carry)
 
 
 def pass_rows_of_winners(winners: DataFrame) -> DataFrame:
@@ -66,6 +73,21 @@ def weather_feed_rows(weather_responses: DataFrame, run_date: dt.date | None = N
     return weather_rows_of_winners(winning(on_run_dates(weather_responses, run_date, until, dates), "weather"))
 
 
+def passes_near_forecasts(pass_responses: DataFrame, weather_rows: DataFrame, run_date: dt.date) -> DataFrame:
+    """Pass rows of all run dates up to one that can meet that date's forecasts.
+
+    The pass history is long and the forecasts cover about two days, so the
+    span of the forecasts is looked up first; passes outside it are dropped
+    while they are parsed, before anything is shuffled.  ``weather_rows`` are
+    read for this and again by the join, so they should be stored or kept.
+    """
+    first, last = weather_rows.agg(F.min("dt"), F.max("dt")).first()
+    history = on_run_dates(pass_responses, until=run_date)
+    if first is None:
+        return pass_rows_of_winners(winning(history.limit(0), "passes"))
+    return pass_rows_of_winners(winning(history, "passes", (first // 3600 * 3600, last // 3600 * 3600 + 3599)))
+
+
 def pass_feed_daily(pass_responses: DataFrame, run_date: dt.date) -> DataFrame:
     """The rows of one run date's passes partition, in table column order."""
     return pass_feed_rows(pass_responses, run_date=run_date).select(*PASSES_COLUMNS)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from passcast import schemas as S
-from passcast.functions.timefmt import local_date, local_datetime_text, local_time, utc_hour
+from passcast.functions.timefmt import clock_text, known_zone, local_date, local_time, utc_hour
 
 JOIN_KEYS = ["city", "region", "country"]
 FINAL_COLUMNS = [f.name for f in S.FINAL_TABLE.fields]
@@ -67,11 +67,10 @@ def pass_weather_table(pass_rows: DataFrame, weather_rows: DataFrame,
     end_* ``endutc``, on a clock in the forecast's own zone; the partition
     columns are the weather side's.
     """
-    pairs = hour_bucket_pairs(pass_rows, weather_rows, pass_days_up_to_weather_day)
-    zone = F.col("w_timezone")
-    start = local_datetime_text("p_startvisibility", zone)
-    peak = local_datetime_text("p_maxutc", zone)
-    end = local_datetime_text("p_endutc", zone)
+    # The zone is looked up once per forecast hour, before the join, not for each of the three times.
+    zoned = weather_rows.withColumn("zone", known_zone("timezone"))
+    pairs = hour_bucket_pairs(pass_rows, zoned, pass_days_up_to_weather_day)
+    start, peak, end = (clock_text(f"p_{c}", "w_zone") for c in ("startvisibility", "maxutc", "endutc"))
     return pairs.select(
         _p("city"), _p("lat"), _p("lon"), _p("region"), _p("country"), _w("timezone"),
         local_time(start).alias("start_time"), local_date(start).alias("start_date"),

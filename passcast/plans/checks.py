@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from passcast.operators import feeds, join, quality
 from passcast.operators.responses import valid_responses
+from passcast.plans.feeds import joined_inputs
 from passcast.session import job_root
 from passcast.sources.tables import InputTables
 
@@ -47,9 +48,7 @@ def weather_duplicate_check(spark: SparkSession, tables_dir: str, run_date: dt.d
 
 
 def _final_rows(t: InputTables, d):
-    passes = feeds.pass_feed_rows(t.read("pass_responses"), until=d)
-    weather = feeds.weather_feed_rows(t.read("weather_responses"), run_date=d)
-    return join.pass_weather_table(passes, weather)
+    return join.pass_weather_table(*joined_inputs(t, d))
 
 
 def final_duplicate_check(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
@@ -79,18 +78,17 @@ def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date
     The first violations of each check are written as JSON next to each other
     under the job's shared folder, one folder per run date, table and check.
 
-    The day's weather rows feed both the weather checks and the final join,
-    so they are kept for the duration of the suite (one day of forecasts);
-    pass history is never kept, the day's passes are read with a date filter.
+    The day's rows of the three tables feed the verdicts and the samples, so
+    they are kept for the duration of the suite; pass history is never kept.
     """
     t, d = _inputs(spark, tables_dir, run_date)
     e = expected if expected is not None else expected_locations(t)
     pass_log = t.read("pass_responses")
     weather_rows = feeds.weather_feed_rows(t.read("weather_responses"), run_date=d).persist()
+    passes = feeds.pass_feed_daily(pass_log, d).persist()
+    final = join.pass_weather_table(feeds.passes_near_forecasts(pass_log, weather_rows, d), weather_rows).persist()
     try:
-        passes = feeds.pass_feed_daily(pass_log, d)
         weather = weather_rows.select(*feeds.WEATHER_COLUMNS)
-        final = join.pass_weather_table(feeds.pass_feed_rows(pass_log, until=d), weather_rows)
         report, samples = quality.run_suite(passes, weather, final, e)
         folder = f"{job_root(spark, tables_dir, 'daily_quality_suite')}/samples/run_date={d}"
         for (table_name, check_name), sample in samples.items():
@@ -98,7 +96,8 @@ def daily_quality_suite(spark: SparkSession, tables_dir: str, run_date: dt.date
         if raise_on_failure:
             quality.require_passed(report)
     finally:
-        weather_rows.unpersist()
+        for rows in (final, passes, weather_rows):
+            rows.unpersist()
     return report
 
 

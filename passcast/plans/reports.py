@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from passcast.operators import feeds, join, outlook, reports
 from passcast.operators.flatten import passes_flatten
 from passcast.operators.responses import latest_with_superseded, valid_responses
+from passcast.plans.feeds import joined_inputs
 from passcast.sources.tables import InputTables
 
 LOGS = {"passes": "pass_responses", "weather": "weather_responses"}
@@ -96,8 +97,7 @@ def approx_location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _final(spark, tables_dir, run_date):
     t = InputTables(spark, tables_dir)
     d = run_date if run_date is not None else t.latest_run_date()
-    return join.pass_weather_table(feeds.pass_feed_rows(t.read(LOGS["passes"]), until=d),
-                                   feeds.weather_feed_rows(t.read(LOGS["weather"]), run_date=d))
+    return join.pass_weather_table(*joined_inputs(t, d))
 
 
 def best_pass_per_location(spark: SparkSession, tables_dir: str, run_date: dt.date | None = None) -> DataFrame:
