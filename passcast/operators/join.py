@@ -31,7 +31,9 @@ def hour_bucket_pairs(pass_rows: DataFrame, weather_rows: DataFrame,
     row only pairs with weather days on or after its own ``run_date``.
     """
     p = pass_rows.where(F.col("startutc").isNotNull())
-    p = p.select(*[F.col(c).alias("p_" + c) for c in p.columns], utc_hour("startutc").alias("hour"))
+    # Stored rows may bring their hour along, by which they can be bucketed.
+    hour = F.col("hour") if "hour" in p.columns else utc_hour("startutc")
+    p = p.select(*[F.col(c).alias("p_" + c) for c in p.columns], hour.alias("hour"))
     w = weather_rows.where(F.col("dt").isNotNull())
     w = w.select(*[F.col(c).alias("w_" + c) for c in w.columns], utc_hour("dt").alias("hour"))
     cond = [F.col("p_" + k) == F.col("w_" + k) for k in JOIN_KEYS] + [p["hour"] == w["hour"]]
