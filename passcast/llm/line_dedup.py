@@ -133,7 +133,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     slim = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = slim.schema["id"].dataType.simpleString()
-    lines = stored(slim.mapInArrow(_line_hasher(*bands_for(similarity, recall)), f"id {kind}, line bigint, bits bigint, at int, again boolean, "
+    bands = bands_for(similarity, recall)
+    lines = stored(slim.mapInArrow(_line_hasher(*bands), f"id {kind}, line bigint, bits bigint, at int, again boolean, "
                                   "bands array<int>"))
     first = lines.where("not again")
     distinct = stored(first.groupBy("line").agg(F.min("id").alias("id"), F.min_by("at", "id").alias("at"),
@@ -144,7 +145,10 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     some = first.where(F.pmod(F.xxhash64(F.lit(3), "bits"), F.lit(one_in)) == 0)
     crowded = stored(_in_buckets(some).distinct().groupBy("bucket").agg((F.count(F.lit(1)) * one_in).alias("n"))
                     .where(F.col("n") > BLOCK_ROWS).select("bucket", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")))
-    spread = _in_parts(_in_buckets(first.groupBy("bits").agg(F.min("bands").alias("bands"))), crowded, "bits")
+    # Plain numbers are combined by hash, an array would have to be sorted.
+    each = first.groupBy("bits").agg(*(F.min(F.get("bands", F.lit(i))).alias(f"band{i}") for i in range(bands[0])))
+    banded = each.select("bits", F.array(*(f"band{i}" for i in range(bands[0]))).alias("bands"))
+    spread = _in_parts(_in_buckets(banded), crowded, "bits")
     same_bits = distinct.groupBy("bits").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     near = stored(spread.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
                  .mapInArrow(_near_in_bits, "bits bigint, bucket bigint").distinct()
@@ -158,14 +162,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     keys = ["bucket", "first", "second"]
     alike = (in_blocks(rows, block_rows=BLOCK_ROWS).repartition(*keys).sortWithinPartitions(*keys)
              .mapInArrow(_verifier(similarity), "a bigint, b bigint"))
-    classes = components(alike)
-
-    in_class = distinct.join(classes, distinct["line"] == classes["node"], "left")
-    groups = in_class.select("line", "id", "n", F.coalesce("component", "line").alias("group"),
-                             F.col("component").isNotNull().alias("fuzzy"))
-    chosen = stored(groups.where("fuzzy").groupBy("group").agg(F.min(F.struct("id", "line")).alias("kept")))
-    kept = (join_few(groups.where("fuzzy"), chosen, "group").select(F.col("line").alias("same"), "kept", "n")
-            .unionByName(groups.where("not fuzzy and n > 1").select(F.col("line").alias("same"), F.struct("id", "line").alias("kept"), "n")))
+    classes = stored(components(alike))
+
+    fuzzy = stored(join_few(distinct.withColumnRenamed("line", "node"), classes, "node"))
+    chosen = stored(fuzzy.groupBy("component").agg(F.min(F.struct("id", F.col("node").alias("line"))).alias("kept")))
+    kept = (join_few(fuzzy, chosen, "component").select(F.col("node").alias("same"), "kept", "n")
+            .unionByName(distinct.where("n > 1").join(classes, F.col("line") == F.col("node"), "left_anti")
+                         .select(F.col("line").alias("same"), F.struct("id", "line").alias("kept"), "n")))
     # Occurrences of hot lines are joined where they are, so that no task gets all of them.
     kept = stored(kept)
     least = (kept.agg(F.sum("n")).first()[0] or 0) / HOT_SHARE
