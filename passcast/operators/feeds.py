@@ -8,7 +8,7 @@ text read as decimals; those of the weather table are the response's numbers.
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from passcast import schemas as S
@@ -32,13 +32,18 @@ def on_run_dates(responses: DataFrame, run_date=None, until=None, dates=None) ->
     return responses
 
 
-def winning(responses: DataFrame, feed: str, starts: tuple[int, int] | None = None) -> DataFrame:
+def winning(responses: DataFrame, feed: str, starts: tuple[int, int] | None = None,
+            facts: dict[str, Column] | None = None) -> DataFrame:
     """Winning valid responses per (run_date, landing key), parsed.
 
-    With ``starts`` only passes that start between two epochs are carried along.
+    With ``starts`` only passes that start between two epochs are carried along;
+    with ``facts``, only these values of the parsed bodies.
     """
-    carry = ["response_id", "fetched_at", "country", "latitude", "longitude", "message_id", "parsed"]
+    carry = ["response_id", "fetched_at", "country", "latitude", "longitude", "message_id"]
     valid = valid_responses(responses, feed)
+    if facts is not None:
+        return latest_valid(valid.withColumns(facts), [*carry, *facts])
+    carry.append("parsed")
     if starts is not None:
         inside = F.filter("parsed.passes", lambda p: p["startUTC"].between(*starts))
         valid = valid.withColumn("parsed", F.col("parsed").withField("passes", inside))

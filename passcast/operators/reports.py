@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from passcast.functions.text import decimal_or_null
 from passcast.functions.timefmt import MICROS_PER_SECOND, utc_date
+from passcast.operators.feeds import winning
 from passcast.operators.responses import with_validity
 
 EPOCH32_MAX = 2147483647
@@ -53,12 +54,13 @@ def late_fetches(responses: DataFrame, feed: str) -> DataFrame:
     )
 
 
-def coordinate_drift(weather_winners: DataFrame, tolerance: float = 0.00005) -> DataFrame:
+def coordinate_drift(weather_responses: DataFrame, tolerance: float = 0.00005) -> DataFrame:
     """Winning forecasts answered for coordinates other than those requested."""
-    rows = weather_winners.select(
+    winners = winning(weather_responses, "weather", facts={"response_lat": F.col("parsed.lat"), "response_lon": F.col("parsed.lon")})
+    rows = winners.select(
         "response_id", "run_date", "city", "region",
         decimal_or_null("latitude").alias("request_lat"), decimal_or_null("longitude").alias("request_lon"),
-        F.col("parsed.lat").alias("response_lat"), F.col("parsed.lon").alias("response_lon"),
+        "response_lat", "response_lon",
     )
     complete = (F.col("request_lat").isNotNull() & F.col("request_lon").isNotNull()
                 & F.col("response_lat").isNotNull() & F.col("response_lon").isNotNull())
@@ -67,28 +69,25 @@ def coordinate_drift(weather_winners: DataFrame, tolerance: float = 0.00005) ->
     return rows.where(complete & moved)
 
 
-def pass_count_consistency(pass_winners: DataFrame) -> DataFrame:
+def pass_count_consistency(pass_responses: DataFrame) -> DataFrame:
     """Delivered passes against the provider's reported count, per winning response."""
     delivered = F.when(F.col("parsed.passes").isNull(), F.lit(0)).otherwise(F.size("parsed.passes"))
-    rows = pass_winners.select(
-        "response_id", "run_date", "city", "region", "country",
-        delivered.cast("int").alias("passes"), F.col("parsed.info.passescount").alias("reported"),
-    )
-    return rows.select(
-        "*", (F.col("passes") == 0).alias("placeholder"),
+    winners = winning(pass_responses, "passes", facts={
+        "passes": delivered.cast("int"), "reported": F.col("parsed.info.passescount")})
+    return winners.select(
+        "response_id", "run_date", "city", "region", "country", "passes", "reported",
+        (F.col("passes") == 0).alias("placeholder"),
         F.coalesce(F.col("reported") != F.col("passes"), F.lit(True)).alias("mismatch"),
     )
 
 
-def weather_condition_gaps(weather_winners: DataFrame) -> DataFrame:
+def weather_condition_gaps(weather_responses: DataFrame) -> DataFrame:
     """Per run date: forecast hours, hours with several conditions, hours with none."""
-    hours = weather_winners.select("run_date", F.explode("parsed.hourly").alias("h"))
-    n = F.size("h.weather")
-    return hours.groupBy("run_date").agg(
-        F.count(F.lit(1)).alias("hours"),
-        F.count_if(F.col("h.weather").isNotNull() & (n >= 2)).alias("multi_condition_hours"),
-        F.count_if(F.col("h.weather").isNull() | (n == 0)).alias("no_condition_hours"),
-    )
+    count = lambda test: F.size(F.filter("parsed.hourly", test))
+    facts = {"hours": F.size("parsed.hourly"),
+             "multi_condition_hours": count(lambda h: h["weather"].isNotNull() & (F.size(h["weather"]) >= 2)),
+             "no_condition_hours": count(lambda h: h["weather"].isNull() | (F.size(h["weather"]) == 0))}
+    return winning(weather_responses, "weather", facts=facts).groupBy("run_date").agg(*(F.sum(c).alias(c) for c in facts))
 
 
 def epoch_range_check(flat_passes: DataFrame) -> DataFrame:

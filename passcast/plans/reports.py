@@ -6,10 +6,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from passcast.operators import feeds, join, outlook, reports
+from passcast.operators import feeds, join, outlook, reports, tracing
 from passcast.operators.flatten import passes_flatten
 from passcast.operators.responses import latest_with_superseded, valid_responses
 from passcast.plans.feeds import joined_inputs
+from passcast.sinks.loads import table_day
 from passcast.sources.tables import InputTables
 
 LOGS = {"passes": "pass_responses", "weather": "weather_responses"}
@@ -39,19 +40,19 @@ def late_fetch_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def coordinate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Winning forecasts answered for other coordinates than requested."""
     t = InputTables(spark, tables_dir)
-    return reports.coordinate_drift(feeds.winning(t.read(LOGS["weather"]), "weather"))
+    return reports.coordinate_drift(t.read(LOGS["weather"]))
 
 
 def pass_count_consistency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Delivered against reported pass counts of winning pass responses."""
     t = InputTables(spark, tables_dir)
-    return reports.pass_count_consistency(feeds.winning(t.read(LOGS["passes"]), "passes"))
+    return reports.pass_count_consistency(t.read(LOGS["passes"]))
 
 
 def weather_condition_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Forecast hours with several conditions or none, per run date."""
     t = InputTables(spark, tables_dir)
-    return reports.weather_condition_gaps(feeds.winning(t.read(LOGS["weather"]), "weather"))
+    return reports.weather_condition_gaps(t.read(LOGS["weather"]))
 
 
 def epoch_range_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +89,10 @@ def approx_location_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct locations per feed and run date."""
     t = InputTables(spark, tables_dir)
     out = []
-    for name, rows_of in (("passes", feeds.pass_feed_rows), ("weather", feeds.weather_feed_rows)):
+    for name in ("passes", "weather"):
         log = t.read(LOGS[name])
-        out.append(reports.approx_locations(rows_of(log), log.select("run_date").distinct(), name))
+        # Every valid response gives its location a row, so only the shape of the bodies is read.
+        out.append(reports.approx_locations(valid_responses(log, name, shape_only=True), log.select("run_date").distinct(), name))
     return out[0].unionByName(out[1])
 
 
@@ -167,3 +169,26 @@ def pass_outlook(spark: SparkSession, tables_dir: str) -> DataFrame:
 def period_pass_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passes and the cloud cover forecast for them per week and month, country and region."""
     return outlook.period_pass_report(pass_outlook(spark, tables_dir))
+
+
+def _all_table_rows(tables: InputTables) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Rows of the passes, weather and final tables of every run date."""
+    passes, weather = feeds.pass_feed_rows(tables.read(LOGS["passes"])), feeds.weather_feed_rows(tables.read(LOGS["weather"]))
+    final = join.pass_weather_table(passes, weather, pass_days_up_to_weather_day=True)
+    return passes, weather, final.withColumn("run_date", table_day())
+
+
+def location_run_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every listed location reached the wide table on each run date and, if not, which stage lost it."""
+    t = InputTables(spark, tables_dir)
+    logs = [t.read(LOGS["passes"]), t.read(LOGS["weather"])]
+    days = logs[0].select("run_date").union(logs[1].select("run_date")).distinct().dropna().collect()
+    return tracing.location_run_trace(t.read("city_list"), sorted(r[0] for r in days), *logs, *_all_table_rows(t))
+
+
+def column_profile_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, NULLs, distinct values and number range of every column of the three tables per run date."""
+    passes, weather, final = _all_table_rows(InputTables(spark, tables_dir))
+    own = [tracing.column_profile(rows.select(*columns, "run_date"), name) for name, rows, columns in (
+        ("passes", passes, feeds.PASSES_COLUMNS), ("weather", weather, feeds.WEATHER_COLUMNS), ("final", final, join.FINAL_COLUMNS))]
+    return own[0].unionByName(own[1]).unionByName(own[2])

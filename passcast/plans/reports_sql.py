@@ -122,3 +122,20 @@ SELECT period, date_trunc(period, d)::DATE AS period_start, country, region, cou
        count(DISTINCT city)::BIGINT AS locations, count(forecast_run_date)::BIGINT AS forecast_passes, avg(clouds) AS mean_clouds
 FROM o, (VALUES ('week'), ('month')) t(period) GROUP BY ALL
 """
+
+LOCATION_RUN_TRACE_SQL = f"""
+WITH p AS ({PASS_ROWS}), w AS ({WEATHER_ROWS}),
+d AS (SELECT run_date FROM pass_responses UNION SELECT run_date FROM weather_responses),
+l AS (SELECT DISTINCT city, region, country, run_date FROM city_list, d),
+j AS (SELECT DISTINCT w.city, w.region, w.country, w.run_date FROM p JOIN w ON p.city = w.city AND p.region = w.region
+      AND p.country = w.country AND floor(p.startutc / 3600) = floor(w.dt / 3600) AND p.run_date <= w.run_date)
+SELECT city, region, country, run_date, CASE
+  WHEN (city, region, country, run_date) IN (SELECT (city, region, country, run_date) FROM j) THEN 'joined'
+  WHEN (city, region, country, run_date) NOT IN (SELECT (city, region, country, run_date) FROM pass_responses WHERE city IS NOT NULL) THEN 'passes_not_called'
+  WHEN (city, region, country, run_date) NOT IN (SELECT (city, region, country, run_date) FROM p) THEN 'passes_invalid'
+  WHEN (city, region, country, run_date) NOT IN (SELECT (city, region, country, run_date) FROM weather_responses WHERE city IS NOT NULL) THEN 'weather_not_called'
+  WHEN (city, region, country, run_date) NOT IN (SELECT (city, region, country, run_date) FROM w) THEN 'weather_invalid'
+  WHEN (city, region, country, run_date) NOT IN (SELECT (city, region, country, run_date) FROM p WHERE startutc IS NOT NULL) THEN 'no_pass'
+  ELSE 'outside_forecast' END AS outcome
+FROM l
+"""
