@@ -78,15 +78,20 @@ def weather_feed_rows(weather_responses: DataFrame, run_date: dt.date | None = N
     return weather_rows_of_winners(winning(on_run_dates(weather_responses, run_date, until, dates), "weather"))
 
 
-def passes_near_forecasts(pass_responses: DataFrame, weather_rows: DataFrame, run_date: dt.date) -> DataFrame:
+def forecast_times(weather_responses: DataFrame, run_date: dt.date) -> DataFrame:
+    """``dt`` of all forecast hours of a run date, superseded ones too; only these are read from the bodies."""
+    valid = valid_responses(on_run_dates(weather_responses, run_date), "weather", shape_only=True)
+    return valid.select(F.explode("parsed.hourly.dt").alias("dt"))
+
+
+def passes_near_forecasts(pass_responses: DataFrame, forecasts: DataFrame, run_date: dt.date) -> DataFrame:
     """Pass rows of all run dates up to one that can meet that date's forecasts.
 
     The pass history is long and the forecasts cover about two days, so the
-    span of the forecasts is looked up first; passes outside it are dropped
-    while they are parsed, before anything is shuffled.  ``weather_rows`` are
-    read for this and again by the join, so they should be stored or kept.
+    span of the ``forecasts`` (rows with ``dt``) is looked up first; passes
+    outside it are dropped while they are parsed, before anything is shuffled.
     """
-    first, last = weather_rows.agg(F.min("dt"), F.max("dt")).first()
+    first, last = forecasts.agg(F.min("dt"), F.max("dt")).first()
     history = on_run_dates(pass_responses, until=run_date)
     if first is None:
         return pass_rows_of_winners(winning(history.limit(0), "passes"))

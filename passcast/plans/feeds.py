@@ -12,7 +12,7 @@ from passcast.functions.timefmt import local_date, local_datetime_text, local_ti
 from passcast.operators import feeds, join, responses
 from passcast.operators.flatten import passes_flatten as flatten_passes
 from passcast.operators.flatten import weather_flatten as flatten_weather
-from passcast.session import checkpointed, job_root
+from passcast.session import job_root
 from passcast.sources.tables import InputTables
 
 
@@ -102,8 +102,9 @@ def local_time_columns(spark: SparkSession, tables_dir: str, run_date: dt.date |
 
 def joined_inputs(tables: InputTables, run_date: dt.date) -> tuple[DataFrame, DataFrame]:
     """The pass and forecast rows that the wide table of a run date joins."""
-    weather = checkpointed(feeds.weather_feed_rows(tables.read("weather_responses"), run_date=run_date))
-    return feeds.passes_near_forecasts(tables.read("pass_responses"), weather, run_date), weather
+    log = tables.read("weather_responses")
+    passes = feeds.passes_near_forecasts(tables.read("pass_responses"), feeds.forecast_times(log, run_date), run_date)
+    return passes, feeds.weather_feed_rows(log, run_date=run_date)
 
 
 def _join_inputs(spark: SparkSession, tables_dir: str, run_date):

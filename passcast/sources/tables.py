@@ -18,12 +18,15 @@ class InputTables:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self._frames = {}  # finding a table's files and schema takes a while, so it is done once
 
     def path(self, name: str) -> str:
         return os.path.join(self.folder, f"{name}.parquet")
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self.path(name))
+        return self._frames[name]
 
     def latest_run_date(self, *names: str) -> dt.date | None:
         """Latest ``run_date`` over the named response logs: the default run date.
