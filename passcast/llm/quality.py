@@ -156,13 +156,14 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     if len(set(marks.tolist())) < 2:
         return docs.withColumn("quality_score", F.lit(0.5))
     voters = Voters.learn([(np.array(r["d"]["at"], np.int64), np.array(r["d"]["weights"])) for r in sample], marks)
-    sent = docs.sparkSession.sparkContext.broadcast(voters)
+    # Plain arrays, as executors may not have this package to unpack its classes.
+    sent = docs.sparkSession.sparkContext.broadcast(vars(voters))
 
     @F.pandas_udf("double")
     def score(text: pd.Series) -> pd.Series:
-        features, found = Features(), []
+        features, found, voters = Features(), [], Voters(**sent.value)
         for start in range(0, len(text), TEXTS_AT_ONCE):
-            found.append(sent.value.score([features.of(t) for t in text[start:start + TEXTS_AT_ONCE]]))
+            found.append(voters.score([features.of(t) for t in text[start:start + TEXTS_AT_ONCE]]))
         return pd.Series(np.concatenate(found) if found else np.empty(0))
 
     return docs.withColumn("quality_score", score(text_col))
