@@ -17,6 +17,7 @@ BLOCK_ROWS = 256
 SALTS = 8
 BROADCAST_ROWS = 100_000
 BROADCAST_BUCKETS = 250_000  # rows of two numbers
+EDGES_A_TASK = 250_000
 
 
 def saved(frame: DataFrame) -> DataFrame:
@@ -112,15 +113,20 @@ def in_batches(rows, names, types, size: int = 20_000):
 def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Connected groups of a graph: ``node`` and ``component``, its smallest node.
 
-    Alternates the large-star and small-star steps (Kiveris et al., 2014),
-    each an aggregate and a join; every step's edges go to the checkpoint
-    folder.  Nodes without an edge do not appear.  Joins are salted, so a node
-    with very many edges is spread over tasks.
+    Each task first connects what its own edges connect, ``EDGES_A_TASK`` of
+    them, which settles a small graph.  Others alternate the large-star and
+    small-star steps (Kiveris et al., 2014), each an aggregate and a join; every
+    step's edges go to the checkpoint folder.  Nodes without an edge do not
+    appear.  Joins are salted, so a node with very many edges is spread over tasks.
     """
     high, low = F.greatest(a, b), F.least(a, b)
-    edges = saved(edges.where(F.col(a) != F.col(b)).select(high.alias("u"), low.alias("v")).distinct())
+    edges = saved(edges.where(F.col(a) != F.col(b)).select(high.alias("u"), low.alias("v")))
     before = None
     while True:
+        tasks = max(1, -(-edges.count() // EDGES_A_TASK))
+        edges = saved(edges.coalesce(tasks).mapInArrow(_stars, edges.schema))
+        if tasks == 1:
+            break
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_lowest(both).where("v > u").select(F.col("v").alias("u"), F.col("lowest").alias("v")).distinct()
         star = _with_lowest(large)
@@ -135,6 +141,37 @@ def components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
             .unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()))
 
 
+def united(classes: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Join the classes of linked members; returns the links that joined two, and each member's class, its smallest member."""
+    parent, links = classes.tolist(), []
+
+    def top(i):
+        while parent[i] != i:
+            parent[i] = i = parent[parent[i]]
+        return i
+    for i, j in zip(first.tolist(), second.tolist(), strict=True):
+        a, b = top(i), top(j)
+        if a != b:
+            parent[max(a, b)] = min(a, b)
+            links.append((i, j))
+    classes = np.array(parent, np.int64)
+    while (classes[classes] != classes).any():
+        classes = classes[classes]
+    return links, classes
+
+
+def _stars(batches):
+    """Edges from each node to the smallest one that a partition's edges connect it with."""
+    table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
+    if table is None or not table.num_rows:
+        return
+    nodes, number = np.unique(np.concatenate([table.column(k).to_numpy() for k in ("u", "v")]), return_inverse=True)
+    _, classes = united(np.arange(len(nodes)), *np.split(number, 2))
+    others = np.flatnonzero(classes != np.arange(len(nodes)))
+    yield pa.record_batch([pa.array(nodes[others], table.schema.field("u").type), pa.array(nodes[classes[others]], table.schema.field("v").type)],
+                          names=["u", "v"])
+
+
 def _with_lowest(edges: DataFrame) -> DataFrame:
     """Edges with the smallest node among ``u`` and its neighbours."""
     lowest = (edges.groupBy("u").agg(F.min("v").alias("lowest"))
