@@ -18,8 +18,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from passcast.llm.groups import (BLOCK_ROWS, components, in_batches, in_blocks, join_few, met_before, shared_buckets,
-                                 sorted_groups)
+from passcast.llm.edits import similar_pairs
+from passcast.llm.groups import BLOCK_ROWS, components, in_batches, in_blocks, join_few, shared_buckets, united
 from passcast.llm.ngram_join import choose_bands
 from passcast.llm.words import few_rows, numbered_words, word_hashes
 from passcast.session import shared_root
@@ -78,42 +78,6 @@ def line_sketches(hashes: np.ndarray, lengths: np.ndarray, numbers: np.ndarray,
     return bits.view(np.int64), values.T.view(np.int32)
 
 
-def edit_distance(a: str, b: str) -> int:
-    """Levenshtein distance, bit-parallel over one text (Myers, 1999; Hyyrö's form)."""
-    start = 0
-    while start < min(len(a), len(b)) and a[start] == b[start]:
-        start += 1
-    end = 0
-    while end < min(len(a), len(b)) - start and a[-1 - end] == b[-1 - end]:
-        end += 1
-    a, b = a[start:len(a) - end], b[start:len(b) - end]
-    if not a or not b:
-        return len(a) + len(b)
-    places = {}
-    for i, c in enumerate(a):
-        places[c] = places.get(c, 0) | 1 << i
-    full, last = (1 << len(a)) - 1, 1 << len(a) - 1
-    up, down, distance = full, 0, len(a)
-    for c in b:
-        at = places.get(c, 0)
-        level = (((at & up) + up) ^ up) | at | down
-        right, left = down | ~(level | up) & full, up & level
-        distance += bool(right & last) - bool(left & last)
-        right, left = (right << 1 | 1) & full, left << 1 & full
-        up, down = left | ~(level | right) & full, right & level
-    return distance
-
-
-def similar(a: str, b: str, threshold: float) -> bool:
-    """Whether at most 1 - threshold of the longer text has to be edited."""
-    longest = max(len(a), len(b))
-    allowed = (1 - threshold) * longest + 1e-9
-    pairs = list(zip(a.split(" "), b.split(" "), strict=False))
-    if len(pairs) == a.count(" ") + 1 == b.count(" ") + 1 and sum(max(len(x), len(y)) for x, y in pairs if x != y) <= allowed:
-        return True  # exchanging these words whole is cheap enough
-    return abs(len(a) - len(b)) <= allowed and edit_distance(a, b) <= allowed
-
-
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", *,
                            similarity: float = 0.9, recall: float = 0.95) -> DataFrame:
     """The documents with repeated lines removed, and ``n_lines`` and ``n_removed`` added.
@@ -161,7 +125,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     rows = join_few(texts.dropDuplicates(["node"]), wanted.select("node", "bits", "met"), "node")
     keys = ["bucket", "first", "second"]
     alike = (in_blocks(rows, block_rows=BLOCK_ROWS).repartition(*keys).sortWithinPartitions(*keys)
-             .mapInArrow(_verifier(similarity), "a bigint, b bigint"))
+             .mapInArrow(_verifier(similarity, bands[0]), "a bigint, b bigint"))
     classes = stored(components(alike))
 
     fuzzy = stored(join_few(distinct.withColumnRenamed("line", "node"), classes, "node"))
@@ -271,27 +235,73 @@ def _texts_of_lines(batches):
     return in_batches(run(), ["node", "text"], [pa.int64(), pa.string()])
 
 
-def _verifier(similarity):
+def _whole_groups(batches, keys):
+    """Arrow tables of whole groups of equal keys, from a partition sorted by them, with each row's group number."""
+    held = None
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            held = pa.Table.from_batches([batch] if held is None else [*held.to_batches(), batch])
+        if held is None or not held.num_rows:
+            continue
+        values = np.array([held.column(k).to_numpy() for k in keys], np.int64)
+        changes = np.flatnonzero((values[:, 1:] != values[:, :-1]).any(axis=0)) + 1
+        end = held.num_rows if batch is None else changes[-1] if len(changes) else 0
+        if end:
+            yield held.slice(0, end), np.searchsorted(changes, np.arange(end), side="right")
+            held = held.slice(end)
+
+
+def _buckets_by_band(met, bands):
+    """A row of buckets for each list of ``shared_buckets``, ordered by band, so that equal buckets stand in one column."""
+    lists = met.combine_chunks()
+    buckets = pc.struct_field(lists.flatten(), "bucket").to_numpy()
+    band = buckets >> 32
+    table = np.full((len(lists), bands + 1), np.iinfo(np.int64).max)
+    table[np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy()),
+          np.where((band >= 0) & (band < bands), band, bands)] = buckets
+    return table
+
+
+def _candidates(table, group, sizes, similarity, bands):
+    """Pairs of rows of a group whose sketches and sizes are close and that meet in no smaller bucket."""
+    bits, bucket, block = (table.column(k).to_numpy() for k in ("bits", "bucket", "block"))
+    across = table.column("first").to_numpy() != table.column("second").to_numpy()
+    met, left, step, found = _buckets_by_band(table.column("met"), bands), np.arange(len(group)), 0, []
+    while len(left):
+        step += 1
+        left = left[left + step < len(group)]
+        left = left[group[left] == group[left + step]]
+        i = left[np.bitwise_count((bits[left] ^ bits[left + step]).view(np.uint64)) <= MOST_BITS]
+        j = i + step
+        near = np.abs(sizes[i] - sizes[j]) <= (1 - similarity) * np.maximum(sizes[i], sizes[j]) + 1e-9
+        near &= ~across[i] | (block[i] != block[j])
+        i, j = i[near], j[near]
+        new = ~((met[i] == met[j]) & (met[i] < bucket[i][:, None])).any(axis=1)
+        found.append((i[new], j[new]))
+    first, second = (np.concatenate(x) for x in zip(*found, strict=True))
+    order = np.argsort(first, kind="stable")
+    return first[order], second[order]
+
+
+def _verifier(similarity, bands):
+    """Links between similar lines: as many as connect the lines of each group that are connected by similar pairs."""
     def run(batches):
-        for table in sorted_groups(batches, ["bucket", "first", "second"]):
-            if table.num_rows < 2:
+        for table, group in _whole_groups(batches, ["bucket", "first", "second"]):
+            sizes = pc.utf8_length(table.column("text")).to_numpy().astype(np.int64)
+            first, second = _candidates(table, group, sizes, similarity, bands)
+            if not len(first):
                 continue
-            table = table.sort_by("node")
-            bucket, first, second = (table.column(k)[0].as_py() for k in ("bucket", "first", "second"))
-            bits, nodes, texts = table.column("bits").to_numpy(), table.column("node").to_pylist(), table.column("text")
-            sizes, blocks = pc.utf8_length(texts).to_numpy(), table.column("block").to_numpy()
-            here = np.bitwise_count((bits[:, None] ^ bits[None, :]).view(np.uint64)) <= MOST_BITS
-            longest = np.maximum(sizes[:, None], sizes[None, :])
-            here &= np.abs(sizes[:, None] - sizes[None, :]) <= (1 - similarity) * longest + 1e-9
-            if first != second:
-                here &= blocks[:, None] != blocks[None, :]
-            before = met_before(table.column("met").to_pylist(), bucket)
-            if before is not None:
-                here &= ~before
-            later, earlier = np.nonzero(np.tril(here, -1))
-            texts, group = texts.to_pylist(), np.arange(len(nodes))
-            for i, j in zip(later.tolist(), earlier.tolist(), strict=True):
-                if group[i] != group[j] and similar(texts[i], texts[j], similarity):
-                    group[group == group[i]] = group[j]
-                    yield nodes[j], nodes[i]
+            alike = similar_pairs(table.column("text").to_pylist(), similarity)
+            nodes, number = np.unique(table.column("node").to_numpy(), return_inverse=True)
+            classes, most = np.arange(len(nodes)), 1
+            while len(first):
+                # Lines that are connected by now need no look; each other line is compared with some more.
+                apart = classes[number[first]] != classes[number[second]]
+                first, second = first[apart], second[apart]
+                now = np.arange(len(first)) - np.searchsorted(first, first) < most
+                a, b = first[now], second[now]
+                close = alike(a, b)
+                links, classes = united(classes, number[a[close]], number[b[close]])
+                yield from ((int(nodes[i]), int(nodes[j])) for i, j in links)
+                first, second, most = first[~now], second[~now], most * 4
     return lambda batches: in_batches(run(batches), ["a", "b"], [pa.int64(), pa.int64()])

@@ -5,8 +5,9 @@ import numpy as np
 import pytest
 
 from passcast.llm import groups, line_dedup, ngram_join
+from passcast.llm.edits import edit_distance, similar, similar_pairs
 from passcast.llm.groups import components
-from passcast.llm.line_dedup import bands_for, edit_distance, line_sketches, similar, without_repeated_lines
+from passcast.llm.line_dedup import bands_for, line_sketches, without_repeated_lines
 from passcast.llm.ngram_join import choose_bands, near_duplicates
 
 
@@ -102,6 +103,22 @@ def test_similar_agrees_with_the_edit_distance():
         assert similar(a, b, 0.6) == (edit_distance(a, b) <= 0.4 * max(len(a), len(b)) + 1e-9), (a, b)
 
 
+@pytest.mark.parametrize(("letters", "longest"), [("ab ", 12), ("abcdé\U0001f600 ", 90), ("abc ", 4_000)])
+def test_many_pairs_are_similar_as_single_ones(letters, longest):
+    rng, texts = random.Random(longest), []
+    for _ in range(700 if longest < 100 else 12):
+        text = rng.choices(letters, k=rng.randint(1, longest))
+        other = text.copy()
+        for _ in range(rng.randint(0, len(text) // 6 + 1)):
+            at = rng.randrange(len(other) + 1)
+            other[at:at + rng.randint(0, 1)] = rng.choices(letters, k=rng.randint(0, 1))
+        texts += ["".join(text), "".join(other)]
+    first = np.arange(0, len(texts), 2)
+    got = similar_pairs(texts, 0.9)(first, first + 1)
+    assert got.tolist() == [similar(texts[i], texts[i + 1], 0.9) for i in first]
+    assert got.any() and not got.all()
+
+
 def test_sketches_agree_by_the_share_of_letters_in_equal_words():
     draw = np.random.default_rng(3)
     hashes, lengths = draw.integers(1, 2 ** 63, 30_000).astype(np.uint64), draw.integers(1, 12, 30_000)
